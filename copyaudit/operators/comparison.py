@@ -185,12 +185,15 @@ class Comparison:
 
     # -- summary --------------------------------------------------------------
 
-    def summary(self, group_by: Sequence[str] = ()) -> DataFrame:
-        """The verdict row (or one row per ``group_by`` value, which must be key columns)."""
+    def counts(self, group_by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
+        """Raw summary counts, overall or per ``group_by`` value (which must be key columns).
+
+        ``stats`` may pass in an already computed (for example persisted) :meth:`key_stats`.
+        """
         for g in group_by:
             if g.lower() not in {k.lower() for k in self.keys}:
                 raise ReconcileError(f"summary group {g!r} is not a key column")
-        stats = self.key_stats()
+        stats = stats if stats is not None else self.key_stats()
         sn, tn = F.col("source_n"), F.col("target_n")
         aggs = [
             F.sum(sn).alias("source_rows"), F.sum(tn).alias("target_rows"),
@@ -198,7 +201,18 @@ class Comparison:
             F.count_if((sn > 1) | (tn > 1)).alias("duplicate_keys"),
             F.sum(sn * tn).alias("matched_pairs"), F.sum("same_n").alias("same_pairs"),
         ]
-        out = stats.groupBy(*group_by).agg(*aggs) if group_by else stats.agg(*aggs)
+        return stats.groupBy(*[col(g) for g in group_by]).agg(*aggs) if group_by else stats.agg(*aggs)
+
+    def summary(self, group_by: Sequence[str] = (), groups: DataFrame | None = None,
+                stats: DataFrame | None = None) -> DataFrame:
+        """The verdict row, or one row per ``group_by`` value.
+
+        ``groups`` (a frame of ``group_by`` values) adds zero-count rows for
+        groups with no rows on either side.
+        """
+        out = self.counts(group_by, stats)
+        if groups is not None and group_by:
+            out = groups.join(out, list(group_by), "left")
         return self.verdict(out, list(group_by))
 
     def verdict(self, counts: DataFrame, lead: Sequence[str] = ()) -> DataFrame:
