@@ -28,10 +28,14 @@ DAY = "day"
 SPAN_KEYS = [DAY, *KEYS]
 
 
-def span_sides(spark: SparkSession, folder: str, days: Sequence[_dt.date] | None = None
-               ) -> tuple[DataFrame, DataFrame]:
-    """Both receipt sides with a ``day`` column, optionally limited to ``days`` (pushed to the scans)."""
-    src, tgt = source_table(spark, folder), target_table(spark, folder)
+def span_sides(spark: SparkSession, folder: str, days: Sequence[_dt.date] | None = None,
+               target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both receipt sides with a ``day`` column, optionally limited to ``days`` (pushed to the scans).
+
+    ``target`` replaces the serving-store table (for example rows staged from a stream).
+    """
+    src = source_table(spark, folder)
+    tgt = target if target is not None else target_table(spark, folder)
     if days is not None:
         src = src.where(F.col("dt").isin([d.isoformat() for d in days]))
         tgt = tgt.where(F.col("sale_day").isin(list(days)))
@@ -41,12 +45,24 @@ def span_sides(spark: SparkSession, folder: str, days: Sequence[_dt.date] | None
 
 
 def span_comparison(spark: SparkSession, folder: str, days: Sequence[_dt.date] | None = None,
-                    policy: Policy = DEFAULT_POLICY) -> Comparison:
+                    policy: Policy = DEFAULT_POLICY, target: DataFrame | None = None) -> Comparison:
     """The receipt comparison of every day (or of ``days``), the day leading the key."""
-    src, tgt = span_sides(spark, folder, days)
+    src, tgt = span_sides(spark, folder, days, target)
     return Comparison(src, tgt, SPAN_KEYS, "*", IGNORE, policy=policy)
 
 
+def store_day_counts(cmp: Comparison) -> DataFrame:
+    """Per day and store of a span comparison: rows, missing and extra keys, changed pairs."""
+    counts = cmp.counts([DAY, "storeid"])
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return counts.select(DAY, "storeid", z("source_rows").alias("source_rows"),
+                         z("target_rows").alias("target_rows"), z("missing_keys").alias("missing_keys"),
+                         z("extra_keys").alias("extra_keys"),
+                         (z("matched_pairs") - z("same_pairs")).alias("changed_pairs"))
+
+
 def span_days(spark: SparkSession, folder: str) -> DataFrame:
     """Every day that is a warehouse ``dt`` or a serving-store ``sale_day``."""
     return source_table(spark, folder).select(F.to_date("dt").alias(DAY)).unionByName(
@@ -55,14 +71,7 @@ def span_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_day_reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and store: rows on each side, missing and extra keys and changed pairs."""
-    counts = span_comparison(spark, folder).counts([DAY, "storeid"])
-
-    def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return counts.select(DAY, "storeid", z("source_rows").alias("source_rows"),
-                         z("target_rows").alias("target_rows"), z("missing_keys").alias("missing_keys"),
-                         z("extra_keys").alias("extra_keys"),
-                         (z("matched_pairs") - z("same_pairs")).alias("changed_pairs"))
+    return store_day_counts(span_comparison(spark, folder))
 
 
 def top_mismatch_stores(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

@@ -29,6 +29,7 @@ from copyaudit.plans.cases import Case, TargetReader, case_comparison, case_side
     column_roles, for_day, parse_cases
 from copyaudit.sources.sinks import merge_by_key, read_report, with_run_tags, write_report
 from copyaudit.sources.storage import job_folder
+from copyaudit.plans.receipts import RUN_DAY
 from copyaudit.sources.tables import as_date, read_parquet_table, register_tables
 
 log = logging.getLogger(__name__)
@@ -56,12 +57,12 @@ def load_cases(spark: SparkSession, folder: str, day: str | _dt.date) -> list[Ca
     return collect_cases(parse_cases(read_parquet_table(spark, folder, CASES_TABLE), day))
 
 
-def check_case_parse(spark: SparkSession, folder: str, day: str | _dt.date) -> DataFrame:
+def check_case_parse(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
     """The raw case rows turned into one validated case per name for ``day``."""
     return parse_cases(read_parquet_table(spark, folder, CASES_TABLE), day)
 
 
-def compared_fields(spark: SparkSession, folder: str, day: str | _dt.date) -> DataFrame:
+def compared_fields(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
     """Each column of either side of every valid case with its role."""
     prepare_catalog(spark, folder)
     return column_roles(spark, load_cases(spark, folder, day))
@@ -191,7 +192,7 @@ def run_daily_suite(spark: SparkSession, folder: str, day: str | _dt.date, store
     return result.select(*[c.name for c in SUITE_SCHEMA.fields])
 
 
-def daily_reconcile_suite(spark: SparkSession, folder: str, day: str | _dt.date) -> DataFrame:
+def daily_reconcile_suite(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
     """One verdict row per configured case for ``day``; results are stored and a rerun resumes."""
     return run_daily_suite(spark, folder, day, job_folder(spark, "daily_suite", folder), resume=True)
 
@@ -216,7 +217,7 @@ def write_findings(spark: SparkSession, folder: str, day: str | _dt.date, store:
     return out
 
 
-def reconcile_findings_write(spark: SparkSession, folder: str, day: str | _dt.date) -> DataFrame:
+def reconcile_findings_write(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
     """Store one day's findings for all cases and report what was written."""
     return write_findings(spark, folder, day, job_folder(spark, "findings", folder))
 
