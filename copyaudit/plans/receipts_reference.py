@@ -30,24 +30,28 @@ def _int(expr: str, fill: bool) -> str:
     return f"coalesce({expr}, 0)" if fill else expr
 
 
-def _prepared(fill: bool) -> str:
+def _prepared(fill: bool, span: bool = False) -> str:
+    s_day = "CAST(dt AS DATE) AS day, " if span else ""
+    t_day = "sale_day AS day, " if span else ""
+    s_where = "" if span else "WHERE dt = ':day'"
+    t_where = "" if span else "WHERE sale_day = DATE ':day'"
     return f"""
 s AS (
-  SELECT storeid, strftime(saledt, '%Y-%m-%d %H:%M:%S') AS saledt, receipt_no, line_no,
+  SELECT {s_day}storeid, strftime(saledt, '%Y-%m-%d %H:%M:%S') AS saledt, receipt_no, line_no,
          {_text('sku', fill)} AS sku, {_int('ean', fill)} AS ean, {_int('qty', fill)} AS qty,
          {_dec_exact('unit_price', fill)} AS unit_price, {_dec('amount', fill)} AS amount,
          {_dec('discount', fill)} AS discount, promo, {_text('tender', fill)} AS tender,
          {_int('cashier_id', fill)} AS cashier_id, {_int('member_id', fill)} AS member_id,
          {_text('remark', fill)} AS remark
-  FROM src_receipt_lines WHERE dt = ':day'),
+  FROM src_receipt_lines {s_where}),
 t AS (
-  SELECT store_id AS storeid, sale_day, strftime(saledt, '%Y-%m-%d %H:%M:%S') AS saledt, receipt_no, line_no,
+  SELECT {t_day}store_id AS storeid, sale_day, strftime(saledt, '%Y-%m-%d %H:%M:%S') AS saledt, receipt_no, line_no,
          {_text('sku', fill)} AS sku, {_int('ean', fill)} AS ean, {_int('qty', fill)} AS qty,
          {_dec_exact('unit_price', fill)} AS unit_price, {_dec_exact('amt', fill)} AS amount,
          {_dec('discount', fill)} AS discount, promo, {_text('tender', fill)} AS tender,
          {_int('cashier_id', fill)} AS cashier_id, {_int('member_id', fill)} AS member_id,
          {_text('remark', fill)} AS remark
-  FROM tgt_receipt_lines WHERE sale_day = DATE ':day')"""
+  FROM tgt_receipt_lines {t_where})"""
 
 
 _KEY_JOIN = ("CAST(s.storeid AS BIGINT) = t.storeid AND s.saledt IS NOT DISTINCT FROM t.saledt "
@@ -218,6 +222,49 @@ SELECT storeid, receipt_no, line_no,
 FROM src_receipt_lines"""
 
 
+_SPAN_JOIN = "s.day = t.day AND " + _KEY_JOIN
+
+STORE_DAY_RECONCILE_SUMMARY = "WITH" + _prepared(True, span=True) + f""",
+c AS (
+  SELECT day, storeid, saledt, receipt_no, line_no, sum(sn) AS source_n, sum(tn) AS target_n
+  FROM (SELECT day, CAST(storeid AS BIGINT) AS storeid, saledt, receipt_no, line_no, 1 AS sn, 0 AS tn FROM s
+        UNION ALL SELECT day, storeid, saledt, receipt_no, line_no, 0, 1 FROM t)
+  GROUP BY ALL),
+f AS (
+  SELECT s.day, CAST(s.storeid AS BIGINT) AS storeid, {_FLAGS} FROM s JOIN t ON {_SPAN_JOIN}),
+k AS (
+  SELECT day, storeid, CAST(sum(source_n) AS BIGINT) AS source_rows, CAST(sum(target_n) AS BIGINT) AS target_rows,
+         count(*) FILTER (WHERE target_n = 0) AS missing_keys, count(*) FILTER (WHERE source_n = 0) AS extra_keys
+  FROM c GROUP BY day, storeid),
+ch AS (SELECT day, storeid, count(*) AS changed_pairs FROM f WHERE {_ANY_FLAG} GROUP BY day, storeid)
+SELECT k.day, k.storeid, source_rows, target_rows, missing_keys, extra_keys, coalesce(changed_pairs, 0) AS changed_pairs
+FROM k LEFT JOIN ch ON k.day = ch.day AND k.storeid = ch.storeid
+"""
+
+LATE_ARRIVAL_LINES = """
+WITH t AS (SELECT DISTINCT store_id, receipt_no, line_no FROM tgt_receipt_lines)
+SELECT s.storeid, s.saledt, s.receipt_no, s.line_no, s.dt,
+       CAST(date_diff('day', CAST(s.saledt AS DATE), CAST(s.dt AS DATE)) AS INTEGER) AS days_late,
+       t.store_id IS NOT NULL AS target_found
+FROM src_receipt_lines s
+LEFT JOIN t ON s.storeid = t.store_id AND s.receipt_no = t.receipt_no AND s.line_no = t.line_no
+WHERE CAST(s.dt AS DATE) > CAST(s.saledt AS DATE)
+"""
+
+STORE_DAY_AMOUNT_TOTALS = """
+WITH u AS (
+  SELECT CAST(storeid AS BIGINT) AS storeid, CAST(saledt AS DATE) AS day, 1 AS sl, 0 AS tl, qty AS sq, 0 AS tq,
+         CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS sa, 0.0 AS ta
+  FROM src_receipt_lines
+  UNION ALL
+  SELECT store_id, sale_day, 0, 1, 0, qty, 0.0, coalesce(CAST(amt AS DOUBLE), 0.0) FROM tgt_receipt_lines)
+SELECT storeid, day, CAST(sum(sl) AS BIGINT) AS s_lines, CAST(sum(tl) AS BIGINT) AS t_lines,
+       CAST(sum(sq) AS BIGINT) AS s_qty, CAST(sum(tq) AS BIGINT) AS t_qty, sum(sa) AS s_amount, sum(ta) AS t_amount,
+       sum(ta) - sum(sa) AS amount_diff
+FROM u GROUP BY storeid, day
+"""
+
+
 def for_day(sql: str, day: str) -> str:
     """The SQL with the run day filled in."""
     return sql.replace(":day", day)
