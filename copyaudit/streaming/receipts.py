@@ -10,8 +10,9 @@ without losing or double counting rows:
 * :func:`late_write_counts` keeps per-store, per-day write counts in an
   unbounded-lateness aggregation and upserts changed rows.
 * :func:`stream_key_diff` and :func:`stream_store_day_summary` stage each
-  batch of serving-store rows (overwriting that batch's own partition on a
-  retry) and recompute only the days the batch touched against the
+  batch of serving-store rows by sale day and batch id (a retry overwrites
+  only that batch's partitions) and recompute only the days the batch
+  touched -- reading only those days' staged partitions -- against the
   warehouse table, replacing those days' partitions of the result.
 """
 
@@ -83,12 +84,12 @@ def _staged_day_recompute(spark: SparkSession, target_path: str, work: str, chec
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        write_report(tagged, staged, partition_by=["batch_id"])
+        write_report(tagged, staged, partition_by=["sale_day", "batch_id"])
         days = [r.sale_day for r in batch.select("sale_day").distinct().collect()]
         if not days:
             return
-        rows = session.read.schema(tagged.schema).parquet(staged).drop("batch_id")
-        write_report(recompute(session, rows, days), result, partition_by=[DAY])
+        rows = session.read.schema(tagged.schema).parquet(staged).where(F.col("sale_day").isin(days))
+        write_report(recompute(session, rows.drop("batch_id"), days), result, partition_by=[DAY])
     _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
     return read_report(spark, result)
 

@@ -224,3 +224,15 @@ def test_streams_equal_batch_results(spark, sf001):
     late = {(r.storeid, r.sale_day): r.writes for r in streaming.streaming_late_writes(spark, sf001).collect()}
     tgt = _pd(sf001, "tgt_receipt_lines")
     assert sum(late.values()) == len(tgt)
+
+
+def test_streams_do_not_depend_on_batches(spark, sf001, tmp_path):
+    split = str(tmp_path / "target_files")
+    spark.read.parquet(f"{sf001}/tgt_receipt_lines.parquet").repartition(5).write.parquet(split)
+    got = streaming.stream_store_day_summary(spark, sf001, str(tmp_path / "work"), target_path=split,
+                                             max_files_per_trigger=1)
+    want = span.store_day_reconcile_summary(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    keys = streaming.stream_key_diff(spark, sf001, str(tmp_path / "keys"), target_path=split, max_files_per_trigger=2)
+    once = streaming.streaming_receipt_key_diff(spark, sf001)
+    assert sorted(map(tuple, keys.collect())) == sorted(map(tuple, once.collect()))
