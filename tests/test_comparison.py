@@ -191,3 +191,24 @@ def test_duplicate_keys_multiply_pairs(spark):
     assert (r.matched_pairs, r.same_pairs, r.changed_pairs, r.duplicate_keys) == (6, 2, 4, 1)
     assert cmp.changed().count() == 4
     assert cmp.pairs().where(F.col("s_v") == F.col("t_v")).count() == 2
+
+
+def test_general_reconcile_api(spark, sales):
+    from copyaudit.plans.reconcile import changed_preview, count_check, key_report, missing_focus_values, \
+        reconcile, spot_check
+    src = spark.sql(SALES_SOURCE)
+    tgt = spark.sql(SALES_TARGET)
+    result = reconcile(src, tgt, ["storeid", "saledt"], drop=["dt"], rename={"store_id": "storeid", "amt": "amount"},
+                       where="store_id <> 8")
+    r = result.summary.first()
+    assert (r.missing_keys, r.extra_keys, r.changed_pairs) == (1, 0, 3)
+    assert [x.storeid for x in missing_focus_values(result).collect()] == [7]
+    assert [(x.rank, x.storeid) for x in key_report(result).collect()] == [(1, 7)]
+    assert changed_preview(result, 2).count() == 2
+    assert count_check(src, tgt).first().count_ok is True
+    assert count_check(src, tgt, "equal").first().count_ok is False
+    checked = {x.storeid: (x.target_n, x.changed) for x in spot_check(result, 100).collect()}
+    assert checked[7] == (0, None) and checked[9] == (2, True) and checked[1] == (1, False)
+    q3 = reconcile(src, tgt, ["storeid", "saledt"], drop=["dt"], rename={"store_id": "storeid", "amt": "amount"},
+                   ignore_containing=["dt"])
+    assert "width" not in q3.comparison.fields
