@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyaudit.llm.language import learn_languages, predict_language
+from copyaudit.llm.mixing import letter_share, mix_sources, word_count
+from copyaudit.llm.nearest import scaled_integers, top_k
 from copyaudit.llm.simhash import near_duplicate_groups
 from copyaudit.llm.stored import new_folder, stored
 from copyaudit.llm.token_files import read_token_files, write_token_files
@@ -37,3 +39,16 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, at most four differing fingerprint bits."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents by source, weights 3, 1, 2 in turn, to 150 % of their words and at most two epochs."""
+    text = F.col("text")
+    return mix_sources(_table(spark, folder, "documents"), word_count(text), letter_share(text))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product of scaled integers, of every twentieth embedding."""
+    vectors = stored(_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), scaled_integers(F.col("embedding")).alias("vector")), "vectors")
+    return top_k(vectors, vectors.where("id % 20 = 0"), k=20)
