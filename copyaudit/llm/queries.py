@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from copyaudit.llm.language import learn_languages, predict_language
 from copyaudit.llm.mixing import letter_share, mix_sources, word_count
 from copyaudit.llm.nearest import scaled_integers, top_k
+from copyaudit.llm.pieces import encode_pieces
 from copyaudit.llm.simhash import near_duplicate_groups
 from copyaudit.llm.stored import new_folder, stored
 from copyaudit.llm.token_files import read_token_files, write_token_files
@@ -52,3 +53,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = stored(_table(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), scaled_integers(F.col("embedding")).alias("vector")), "vectors")
     return top_k(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of a SentencePiece vocabulary, checked by decoding them again."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(_table(spark, folder, "documents"), vocabulary)
