@@ -11,6 +11,8 @@ from copyaudit.llm.language import learn_languages, predict_language
 from copyaudit.llm.mixing import letter_share, mix_sources, word_count
 from copyaudit.llm.nearest import scaled_integers, top_k
 from copyaudit.llm.pieces import encode_pieces
+from copyaudit.llm.pitman_yor import score_texts
+from copyaudit.llm.quality import learn_quality, predict_quality
 from copyaudit.llm.simhash import near_duplicate_groups
 from copyaudit.llm.stored import new_folder, stored
 from copyaudit.llm.token_files import read_token_files, write_token_files
@@ -59,3 +61,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as ids of a SentencePiece vocabulary, checked by decoding them again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(_table(spark, folder, "documents"), vocabulary)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a classifier trained on the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    model = learn_quality(docs, _table(spark, folder, "labels"))
+    found = predict_quality(model, F.col("text"), F.col("source"), F.col("lang"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language model scores of every document; nine tenths are learnt from, the rest measures perplexity."""
+    return score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
