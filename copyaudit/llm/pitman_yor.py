@@ -240,7 +240,7 @@ def _count_tables(words: DataFrame, state: WordRestaurant) -> float:
     """Seat all learnt words and add up their tables."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = sum(float(state.seat(b["word"].to_pylist(), b["n"].to_numpy())[0].sum()) for b in batches if b.num_rows)
+        opened = sum((float(state.seat(b["word"].to_pylist(), b["n"].to_numpy())[0].sum()) for b in batches), 0.0)
         yield pa.RecordBatch.from_arrays([pa.array([opened])], names=["tables"])
 
     found = words.where("n > 0").select("word", "n").mapInArrow(count, "tables double")
