@@ -74,22 +74,26 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndar
 @dataclass(frozen=True)
 class WordRestaurant:
     """Words without context. Of a common word only the tables of the context restaurants arrive here, which
-    ``arriving`` holds; all other tokens do. ``kinds`` counts the learnt words."""
+    ``arriving`` holds; all other tokens do. ``kinds`` counts the learnt words, ``tables`` those of the sweep before
+    and ``opened`` those of this one."""
 
     arriving: dict[bytes, float]
     total: float
     tables: float
+    opened: float
     discount: float
     kinds: int
     salt: int
 
+    def _pull(self, tables: float) -> float:
+        return (WORD_STRENGTH + self.discount * tables) / (self.kinds + 1)
+
     def seat(self, words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tables and probability of each word."""
         customers = np.array([self.arriving.get(w, n) for w, n in zip(words, counts.tolist())], dtype=float)
-        pull = (WORD_STRENGTH + self.discount * self.tables) / (self.kinds + 1)
         keys = np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64)
-        tables = seat(customers, np.full(len(words), pull), self.discount, keys, self.salt)
-        return tables, (customers - self.discount * tables + pull) / (WORD_STRENGTH + self.total)
+        tables = seat(customers, np.full(len(words), self._pull(self.tables)), self.discount, keys, self.salt)
+        return tables, (customers - self.discount * tables + self._pull(self.opened)) / (WORD_STRENGTH + self.total)
 
 
 class ContextRestaurants:
@@ -227,8 +231,9 @@ def _sweep(words: DataFrame, common: list[bytes], contexts: ContextRestaurants,
         contexts.sample(parent, sweep)
         arriving = contexts.tables.sum(0)
         state = WordRestaurant(dict(zip(common, arriving.tolist())), float(arriving.sum() + contexts.others.sum()), tables,
-                               discount, kinds, sweep)
-        state = replace(state, tables=_count_tables(words, state))
+                               tables, discount, kinds, sweep)
+        tables = _count_tables(words, state)
+        state = replace(state, opened=tables)
         parent = state.seat(common, arriving)[1]
         if sweep >= SWEEPS - KEPT:
             states.append(state)
