@@ -48,7 +48,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def _uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     """A number from 0 to 1 for each key, the same in every run."""
-    mixed = (keys.astype(np.uint64) + np.uint64(salt & 0xFFFFFFFF)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt * 0xD1B54A32D192ED03 % (1 << 64))
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
 
