@@ -144,25 +144,6 @@ def round_numbers(df: DataFrame, precision: int = 38, scale: int = 2, on_loss: s
     return df.select(*out)
 
 
-def format_timestamps(df: DataFrame, columns: Iterable[str], pattern: str = SECOND_TEXT) -> DataFrame:
-    wanted = {c.lower() for c in columns}
-    out = []
-    for f in df.schema.fields:
-        c = col(f.name)
-        if isinstance(f.dataType, TIMESTAMPS) and f.name.lower() in wanted:
-            c = format_timestamp(c, pattern)
-        out.append(c.alias(f.name))
-    return df.select(*out)
-
-
-def drop_timestamps(df: DataFrame, keep: Iterable[str] = ()) -> tuple[DataFrame, list[str]]:
-    """Drop timestamp columns not named in ``keep``; return the frame and the dropped names."""
-    kept = {k.lower() for k in keep}
-    dropped = [f.name for f in df.schema.fields
-               if isinstance(f.dataType, TIMESTAMPS) and f.name.lower() not in kept]
-    return df.select(*[col(f.name) for f in df.schema.fields if f.name not in dropped]), dropped
-
-
 def normalize(df: DataFrame, policy: Policy = DEFAULT_POLICY,
               keep_timestamps: Iterable[str] = ()) -> tuple[DataFrame, list[str]]:
     """Apply fill, rounding and timestamp rules in one projection.

@@ -292,14 +292,46 @@ class Comparison:
         return exploded.drop("flag")
 
     def field_mismatch_counts(self, group_by: Sequence[str] = (), keep_zero: bool = True) -> DataFrame:
-        """Per compared field (and ``group_by`` key columns), the number of pairs whose flag is 1."""
-        flags = self.flags()
-        sums = [F.coalesce(F.sum(col(f)), F.lit(0)).cast("bigint").alias(f) for f in self.fields]
-        agg = flags.groupBy(*group_by).agg(*sums) if group_by else flags.agg(*sums)
-        pairs = F.array(*[F.struct(F.lit(f).alias("field"), col(f).alias("mismatches")) for f in self.fields])
-        out = agg.select(*[col(g) for g in group_by], F.inline(pairs))
+        """Per compared field (and ``group_by`` key columns), the number of pairs whose flag is 1.
+
+        No pair is formed: a key with m and n rows has m x n pairs, and those that
+        agree in a field are the products of both sides' counts of each of its values.
+        Keys whose rows are all alike, or stand on one side only, are left out early.
+        """
+        rows = self._s.withColumn("__sn", F.lit(1)).withColumn("__tn", F.lit(0)).unionByName(
+            self._t.withColumn("__sn", F.lit(0)).withColumn("__tn", F.lit(1)))
+        distinct = rows.groupBy(*self._kc, *self._vc).agg(F.sum("__sn").alias("__sn"), F.sum("__tn").alias("__tn"))
+        mixed = distinct.groupBy(*self._kc).agg(F.count(F.lit(1)).alias("n"), F.sum("__sn").alias("s"),
+                                                F.sum("__tn").alias("t")).where("n > 1 AND s > 0 AND t > 0")
+        mixed = mixed.select(*[F.col(k).alias(f"__m{i}") for i, k in enumerate(self._kc)])
+        same_key = reduce(lambda a, b: a & b, [distinct[k].eqNullSafe(mixed[f"__m{i}"]) for i, k in enumerate(self._kc)])
+        values = F.array(*[F.struct(F.lit(j).alias("field"), self._as_text(j).alias("value"))
+                           for j in range(len(self.fields))])
+        by_value = distinct.join(mixed, same_key, "left_semi").select(*self._kc, "__sn", "__tn", F.inline(values)) \
+            .groupBy(*self._kc, "field", "value").agg(F.sum("__sn").alias("s"), F.sum("__tn").alias("t"))
+        by_key = by_value.groupBy(*self._kc, "field").agg(
+            (F.sum("s") * F.sum("t") - F.sum(F.col("s") * F.col("t"))).alias("off")).select(*self._named_keys(), F.col("field").alias("__field"), F.col("off").alias("__off"))
+        sums = [F.coalesce(F.sum(F.when(F.col("__field") == j, F.col("__off"))), F.lit(0)).cast("bigint").alias(f"__f{j}")
+                for j in range(len(self.fields))]
+        agg = by_key.groupBy(*[col(g) for g in group_by]).agg(*sums) if group_by else by_key.agg(*sums)
+        counts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"__f{j}").alias("mismatches"))
+                           for j, f in enumerate(self.fields)])
+        out = agg.select(*[col(g) for g in group_by], F.inline(counts))
         return out if keep_zero else out.where(F.col("mismatches") > 0)
 
+    def _as_text(self, j: int) -> Column:
+        """A compared value as text that differs wherever the value does."""
+        nested = isinstance(self._s.schema[f"__v{j}"].dataType, (T.ArrayType, T.StructType, T.MapType))
+        return F.to_json(F.struct(f"__v{j}")) if nested else F.col(f"__v{j}").cast("string")
+
+    def sampled(self, fraction: float, seed: int) -> Comparison:
+        """The same comparison limited to about ``fraction`` of the keys, the same ones on both sides."""
+        import copy
+        other = copy.copy(self)
+        chosen = F.pmod(F.xxhash64(F.lit(seed), *self._kc), F.lit(1 << 30)) < int(min(1.0, fraction) * (1 << 30))
+        other._s, other._t = self._s.where(chosen), self._t.where(chosen)
+        return other
+
     def value_multisets(self) -> DataFrame:
         """Keys and values of both sides with row counts per distinct row (``source_n``, ``target_n``)."""
         s = self._s.withColumn("__sn", F.lit(1)).withColumn("__tn", F.lit(0))

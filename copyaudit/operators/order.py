@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from copyaudit.sources.sinks import kept
+
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -17,7 +19,8 @@ def rank_all(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank
     Rows are range-partitioned on the order and sorted within partitions;
     each row's position inside its partition comes from the partition-local
     row index, and the partition offsets from a table of per-partition
-    sizes (one row per partition, so broadcasting it is bounded). No window
+    sizes (one row per partition, so broadcasting it is bounded). The split
+    is stored first, so that rows and offsets come from the same one. No window
     without a partition spec touches the data rows. ``order`` must be total
     (ties make positions arbitrary among equal rows).
     """
@@ -26,14 +29,14 @@ def rank_all(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank
     cols = df.columns
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("__part", F.shiftright("__mid", _SHIFT)).withColumn(
-        "__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _SHIFT) + 1)
+    ranged = kept(ranged.withColumn("__part", F.shiftright("__mid", _SHIFT)).withColumn(
+        "__pos", F.col("__mid") - F.shiftleft(F.col("__part"), _SHIFT) + 1), "ranged")
     sizes = ranged.groupBy("__part").agg(F.max("__pos").alias("__size"))
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(
         Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
     out = ranged.join(F.broadcast(offsets), "__part")
     return out.select((F.col("__offset") + F.col("__pos")).cast("bigint").alias(rank_col),
-                      *[F.col(f"`{c}`") for c in cols]).sortWithinPartitions(rank_col)
+                      *[F.col(f"`{c}`") for c in cols]).orderBy(rank_col)
 
 
 def top_n(df: DataFrame, order: Sequence[Column | str], n: int, rank_col: str = "rank",

@@ -1,8 +1,7 @@
 """Side preparation: filter, drop, rename and project before comparing.
 
-The order matters and is fixed by :func:`prepare_side`: filter first (so a
-predicate sees real NULLs and reaches the Parquet scan), then drop, rename
-and normalise.
+The order matters: filter first (so a predicate sees real NULLs and reaches
+the scan), then drop, rename and normalise.
 """
 
 from __future__ import annotations
@@ -12,8 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copyaudit.functions.normalize import DEFAULT_POLICY, Policy, normalize
-from copyaudit.functions.types import col, field_map, resolve
+from copyaudit.functions.types import col
 
 
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -40,33 +38,3 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] | None) -> DataFram
         return df
     lower = {k.lower(): v for k, v in mapping.items()}
     return df.select(*[col(f.name).alias(lower.get(f.name.lower(), f.name)) for f in df.schema.fields])
-
-
-def project_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The key tuple, in the given order."""
-    return df.select(*[col(resolve(df, k) or k).alias(k) for k in keys])
-
-
-def project_fields(df: DataFrame, keys: Sequence[str], fields: Sequence[str] | str = "*",
-                   ignore: Iterable[str] = (), ignore_containing: Iterable[str] = ()) -> DataFrame:
-    """Keys plus compared fields: the list or ``*``, less ignored names, keys and names containing a pattern."""
-    key_set = {k.lower() for k in keys}
-    ignored = {i.lower() for i in ignore}
-    patterns = [p.lower() for p in ignore_containing]
-    names = [f.name for f in df.schema.fields] if fields == "*" or list(fields) == ["*"] else list(fields)
-    chosen = [n for n in names
-              if n.lower() not in key_set and n.lower() not in ignored
-              and not any(p in n.lower() for p in patterns)]
-    fm = field_map(df)
-    return df.select(*[col(fm[k.lower()].name).alias(k) for k in keys],
-                     *[col(fm[n.lower()].name).alias(n) for n in chosen if n.lower() in fm])
-
-
-def prepare_side(df: DataFrame, *, where: str | Sequence[str] | None = None, drop: Iterable[str] = (),
-                 rename: Mapping[str, str] | None = None, policy: Policy = DEFAULT_POLICY,
-                 keep_timestamps: Iterable[str] = ()) -> tuple[DataFrame, list[str]]:
-    """Filter, drop, rename, then normalise one side; returns the frame and dropped timestamps."""
-    df = filter_rows(df, where)
-    df = drop_columns(df, drop)
-    df = rename_columns(df, rename)
-    return normalize(df, policy, keep_timestamps)

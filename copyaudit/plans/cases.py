@@ -74,6 +74,12 @@ def parse_cases(raw: DataFrame, day: str | _dt.date | None, token: str = DAY_TOK
     return parsed.select(*parsed.columns, valid.alias("valid"), F.when(~valid, error).alias("error"))
 
 
+def case_keyspaces(raw: DataFrame) -> dict[str, str]:
+    """The keyspace that holds each case's target: by case name, spaces removed, the highest position winning."""
+    latest = raw.groupBy("case_name").agg(F.max_by("keyspace", "position").alias("keyspace"))
+    return {r.case_name: r.keyspace.replace(" ", "") for r in latest.collect()}
+
+
 @dataclass
 class Case:
     """A parsed case, ready to build its two sides."""
@@ -95,7 +101,7 @@ class Case:
 
     @property
     def star(self) -> bool:
-        return self.fields == ["*"] or not self.fields
+        return self.fields == ["*"]
 
 
 def collect_cases(parsed: DataFrame) -> list[Case]:

@@ -1,8 +1,7 @@
 """Cheaper, approximate and diagnostic receipt checks.
 
-* :func:`sketch_missing_keys` probes warehouse keys against a fixed-size
-  Bloom-style bitmap of serving-store keys built with Spark aggregates, so
-  the target's keys are never shuffled against the source.
+* :func:`sketch_missing_keys` probes warehouse keys against a blocked Bloom
+  filter of serving-store keys: eight bits of one 64-bit word for each key.
 * :func:`sampled_mismatch_rate` estimates the changed-pair share from a
   Bernoulli sample of pairs with a sample size that meets a stated bound.
 * :func:`column_mapping_inference` proposes a rename map from the values.
@@ -13,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,46 +20,34 @@ from pyspark.sql import types as T
 
 from copyaudit.functions.normalize import DEFAULT_POLICY, format_timestamp, normalize
 from copyaudit.functions.types import TIMESTAMPS, col, type_family
-from copyaudit.plans.receipts import KEYS, RUN_DAY, key_text, receipt_comparison, source_table, target_table
+from copyaudit.operators.prepare import rename_columns
+from copyaudit.plans.receipts import KEYS, RUN_DAY, TARGET_RENAME, key_text, receipt_comparison, source_table, \
+    target_table
+from copyaudit.sources.tables import date_slice
 
-MAX_BITMAP_WORDS = 1 << 22
-"""Largest key bitmap broadcast to the probing tasks: 4M 64-bit words (32 MiB)."""
+KEYS_PER_WORD, BITS_PER_KEY = 2, 8
 
 
-def _positions(text: Column, k: int, m: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(text, F.lit(i)), F.lit(m)) for i in range(k)]
+def sketch_missing_keys(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
+    """Warehouse keys of ``day`` that a Bloom filter of serving-store keys says are absent.
 
-
-def sketch_missing_keys(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY,
-                        fpp: float = 0.001) -> DataFrame:
-    """Warehouse keys of ``day`` that a Bloom-style bitmap of serving-store keys says are absent.
-
-    Never lists a key the serving store has (the bitmap has no false
-    negatives); may omit a missing key when all its bits happen to be set
-    (probability about ``fpp``). The bitmap is sized from the target key
-    count; above :data:`MAX_BITMAP_WORDS` words the exact key census is
-    used instead, so nothing of unproven size is broadcast.
+    Never lists a key the serving store has, as the filter has no false
+    negatives; omits a missing key where other keys happen to set all its bits
+    (fewer than one in a thousand). All bits of a key lie in one word, so one
+    join probes the filter, and it takes four bytes a key instead of the key.
     """
     cmp = receipt_comparison(spark, folder, day)
-    tkeys = cmp.prepared_target.select(*[col(k).cast("bigint") if k == "storeid" else col(k) for k in KEYS])
-    n = max(1, tkeys.count())
-    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    if m // 64 + 1 > MAX_BITMAP_WORDS:
-        return cmp.missing_keys()
-    k = max(1, round(m / n * math.log(2)))
-    pos = F.explode(F.array(*_positions(key_text(KEYS), k, m))).alias("pos")
-    bitmap = tkeys.select(pos).select(F.shiftright("pos", 6).alias("word"),
-                                      F.expr("shiftleft(CAST(1 AS BIGINT), CAST(pos % 64 AS INT))").alias("bit")) \
-        .groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    src = cmp.prepared_source.select(*[col(k) for k in KEYS])
-    probe = src.select(*KEYS, *[p.alias(f"__p{i}") for i, p in enumerate(_positions(key_text(KEYS), k, m))])
-    present = F.lit(True)
-    for i in range(k):
-        b = F.broadcast(bitmap.select(F.col("word").alias(f"__w{i}"), F.col("bits").alias(f"__b{i}")))
-        probe = probe.join(b, F.shiftright(F.col(f"__p{i}"), 6) == F.col(f"__w{i}"), "left")
-        bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(__p{i} % 64 AS INT))")
-        present = present & F.coalesce((F.col(f"__b{i}").bitwiseAND(bit)) != 0, F.lit(False))
-    return probe.where(~present).select(*KEYS).distinct()
+    target = cmp.prepared_target.select(*[col(k).cast("bigint") if k == "storeid" else col(k) for k in KEYS])
+    words = target.count() // KEYS_PER_WORD + 1
+    text = key_text(KEYS)
+    word = F.pmod(F.xxhash64(text), F.lit(words))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(text, F.lit(i)), F.lit(64)).cast("int"))
+        for i in range(BITS_PER_KEY)])
+    bloom = target.select(word.alias("word"), bits.alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("set"))
+    probe = cmp.prepared_source.select(*KEYS).distinct().withColumns({"word": word, "bits": bits})
+    held = F.coalesce(F.col("set").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
+    return probe.join(bloom, "word", "left").where(~held).select(*KEYS)
 
 
 Z95 = 1.959964
@@ -67,31 +55,24 @@ Z95 = 1.959964
 
 def sampled_mismatch_rate(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY,
                           tolerance: float = 0.005, seed: int = 17) -> DataFrame:
-    """Estimate the share of changed pairs of ``day`` from a uniform Bernoulli sample of pairs.
+    """Estimate the share of changed pairs of ``day`` from a uniform sample of keys.
 
-    The sample aims at ``max(1.96^2 / (4 tol^2), 10000, 1% of pairs)``
-    pairs, enough for ``|estimate - rate| <= tol`` with 95% confidence even
-    at a rate of one half; when that covers all pairs, every pair is
-    examined and the rate is exact.
+    Keys are picked by hash on both sides before anything is compared. The
+    sample aims at ``max(1.96^2 / (4 tol^2), 10000, 1% of pairs)`` pairs, enough
+    for ``|estimate - rate| <= tol`` with 95% confidence even at a rate of one
+    half. Where that is more than all pairs, the share of keys is simply one.
     """
     cmp = receipt_comparison(spark, folder, day)
-    matched = cmp.summary().select("matched_pairs").first()[0]
+    matched = cmp.census().agg(F.sum(F.col("source_n") * F.col("target_n"))).first()[0] or 0
     wanted = max(math.ceil(Z95 ** 2 / (4 * tolerance ** 2)), 10000, math.ceil(0.01 * matched))
-    flags = cmp.flags()
-    changed = F.greatest(*[col(f) for f in cmp.fields]) if len(cmp.fields) > 1 else col(cmp.fields[0])
-    if wanted >= matched:
-        sample = flags
-    else:
-        fraction = min(1.0, wanted / matched + 4 * math.sqrt(wanted) / matched)
-        sample = flags.where(F.rand(seed) < F.lit(fraction))
-    return sample.agg(F.count(F.lit(1)).alias("sampled_pairs"),
-                      F.coalesce(F.avg(changed.cast("double")), F.lit(0.0)).alias("rate_est"))
+    share = (wanted + 5 * math.sqrt(wanted)) / max(1, matched)
+    pairs, changed = F.col("matched_pairs"), F.col("changed_pairs")
+    return cmp.sampled(share, seed).summary().select(
+        pairs.alias("sampled_pairs"), F.when(pairs > 0, changed / pairs).otherwise(F.lit(0.0)).alias("rate_est"))
 
 
 def _mapping_family(dtype: T.DataType) -> str:
-    if isinstance(dtype, (T.DateType, *TIMESTAMPS)):
-        return "temporal"
-    return type_family(dtype)
+    return "text" if isinstance(dtype, (T.DateType, *TIMESTAMPS)) else type_family(dtype)
 
 
 def column_mapping_inference(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
@@ -131,27 +112,57 @@ def column_mapping_inference(spark: SparkSession, folder: str, threshold: float
                       F.col("agreement").cast("double").alias("agreement"))
 
 
-def mismatch_cause_labels(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
-    """Each differing field of each matched pair on ``day`` with a likely cause.
+def _cause(source: Column, target: Column, dtype: T.DataType) -> Column:
+    """Why two raw values of a field differ; NULL where reconciliation counts them as equal."""
+    if isinstance(dtype, T.StringType):
+        filled_s, filled_t = F.coalesce(source, F.lit("null")), F.coalesce(target, F.lit("null"))
+        shorter = F.least(F.length(source), F.length(target))
+        return F.when(filled_s == filled_t, F.lit(None)) \
+            .when(source.isNull() | target.isNull(), F.lit("value_lost")) \
+            .when(F.lower(source) == F.lower(target), F.lit("letter_case")) \
+            .when(F.trim(source) == F.trim(target), F.lit("spacing")) \
+            .when(F.lower(F.trim(source)) == F.lower(F.trim(target)), F.lit("letter_case_and_spacing")) \
+            .when((shorter > 0) & (F.left(source, shorter) == F.left(target, shorter)), F.lit("truncation")) \
+            .otherwise(F.lit("real_change"))
+    if isinstance(dtype, TIMESTAMPS):
+        seconds = F.timestamp_diff("SECOND", F.date_trunc("second", source), F.date_trunc("second", target))
+        return F.when(F.date_trunc("second", source).eqNullSafe(F.date_trunc("second", target)), F.lit(None)) \
+            .when(source.isNull() | target.isNull(), F.lit("value_lost")) \
+            .when((seconds % 3600 == 0) & (F.abs(seconds) <= 14 * 3600), F.lit("time_shift")) \
+            .when(F.abs(seconds) <= 1, F.lit("rounding")) \
+            .otherwise(F.lit("real_change"))
+    if isinstance(dtype, T.BooleanType):
+        return F.when(source.eqNullSafe(target), F.lit(None)) \
+            .when(source.isNull() | target.isNull(), F.lit("value_lost")).otherwise(F.lit("real_change"))
+    # Numbers: NaN, which only doubles have, stands for a missing one.
+    s, t = (F.when(~F.isnan(c.cast("double")), c.cast("decimal(38,6)")) for c in (source, target))
+    same = F.round(F.coalesce(s, F.lit(0)), 2) == F.round(F.coalesce(t, F.lit(0)), 2)
+    return F.when(same, F.lit(None)) \
+        .when(s.isNull() | t.isNull(), F.lit("value_lost")) \
+        .when(F.lit(not isinstance(dtype, (T.IntegerType, T.LongType))) & (F.abs(s - t) <= 0.01), F.lit("rounding")) \
+        .otherwise(F.lit("real_change"))
 
-    Causes, first match wins: ``null_fill`` (one side is the fill value of a
-    NULL), ``letter_case``, ``spacing`` (equal after trimming), ``truncation``
-    (one value a prefix of the other), ``rounding`` (numbers within 0.01),
-    ``time_shift`` (timestamps a whole number of hours apart), else
-    ``real_change``.
+
+def mismatch_cause_labels(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
+    """Every field of ``day`` in which a receipt line differs between the sides, with a likely cause.
+
+    Lines pair by store, receipt and line number, so that a changed sale time
+    shows too, and repeated rows count once. Causes are judged on the values as
+    stored: ``value_lost`` (one side is NULL or NaN, the other not its fill
+    value), ``letter_case``, ``spacing``, both of these, ``truncation`` (text
+    cut short), ``time_shift`` (whole hours), ``rounding`` (a cent, or a
+    second), else ``real_change``. Returns storeid, receipt_no, line_no, field,
+    source_value, target_value and cause.
     """
-    diffs = receipt_comparison(spark, folder, day).value_diffs()
-    s, t = F.col("source_value"), F.col("target_value")
-    ds, dt_ = s.try_cast("decimal(38,2)"), t.try_cast("decimal(38,2)")
-    ts, tt = s.try_cast("timestamp_ntz"), t.try_cast("timestamp_ntz")
-    hours = F.expr("timestampdiff(SECOND, try_cast(source_value AS timestamp_ntz), "
-                   "try_cast(target_value AS timestamp_ntz))")
-    cause = (F.when(s.isin("null", "0", "0.00") | t.isin("null", "0", "0.00") | s.isNull() | t.isNull(),
-                    F.lit("null_fill"))
-             .when(F.lower(s) == F.lower(t), F.lit("letter_case"))
-             .when(F.trim(s) == F.trim(t), F.lit("spacing"))
-             .when(F.startswith(s, t) | F.startswith(t, s), F.lit("truncation"))
-             .when(ds.isNotNull() & dt_.isNotNull() & (F.abs(ds - dt_) <= F.lit(0.01)), F.lit("rounding"))
-             .when(ts.isNotNull() & tt.isNotNull() & (hours % 3600 == 0), F.lit("time_shift"))
-             .otherwise(F.lit("real_change")))
-    return diffs.withColumn("cause", cause)
+    source = date_slice(source_table(spark, folder), "dt", day)
+    target = rename_columns(date_slice(target_table(spark, folder), "sale_day", day), TARGET_RENAME)
+    line = ["storeid", "receipt_no", "line_no"]
+    fields = [f for f in source.schema.fields if f.name not in (*line, "dt", "load_ts")]
+    s = source.select(F.col("storeid").cast("bigint").alias("storeid"), *line[1:],
+                      *[col(f.name).alias(f"s_{f.name}") for f in fields]).distinct()
+    t = target.select(*line, *[col(f.name).alias(f"t_{f.name}") for f in fields]).distinct()
+    found = F.array(*[F.struct(
+        F.lit(f.name).alias("field"), F.col(f"s_{f.name}").cast("string").alias("source_value"),
+        F.col(f"t_{f.name}").cast("string").alias("target_value"),
+        _cause(F.col(f"s_{f.name}"), F.col(f"t_{f.name}"), f.dataType).cast("string").alias("cause")) for f in fields])
+    return s.join(t, line).select(*line, F.inline(F.filter(found, lambda x: x["cause"].isNotNull())))

@@ -51,11 +51,16 @@ def target_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, folder, TARGET_TABLE)
 
 
-def source_day_slice(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
-    """Warehouse receipt lines loaded on ``day`` (partition ``dt``), less ``dt`` and ``load_ts``."""
+def source_day_slice(spark: SparkSession, folder: str, day: str | _dt.date | None = None) -> DataFrame:
+    """Warehouse receipt lines loaded on ``day`` (partition ``dt``), yesterday by default, less ``dt`` and ``load_ts``."""
     return drop_columns(date_slice(source_table(spark, folder), "dt", day), SOURCE_DROP)
 
 
+def outage_day_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse receipt lines loaded on the day of the outage at store 1001."""
+    return source_day_slice(spark, folder, RUN_DAY)
+
+
 def target_day_slice(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
     """Serving-store receipt lines of sale day ``day``, under warehouse column names.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from copyaudit.operators.comparison import Comparison
 from copyaudit.operators.order import top_n
 from copyaudit.operators.prepare import drop_columns, rename_columns
 from copyaudit.plans.receipts import IGNORE, KEYS, SOURCE_DROP, TARGET_RENAME, key_text, source_table, target_table
-from copyaudit.sources.sinks import read_report, write_report
+from copyaudit.sources.sinks import kept, read_report, replace_partition
 from copyaudit.sources.storage import job_folder
 
 DAY = "day"
@@ -177,9 +179,9 @@ def missing_key_episodes(spark: SparkSession, folder: str, min_lines: int = 5, p
                                    lines["receipt_no"] == present["receipt_no"],
                                    lines["line_no"] == present["line_no"]], "left").select(
         *[lines[c] for c in order], F.coalesce(F.col("__present"), F.lit(0)).alias("__present"))
-    ranged = (flagged.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .withColumn("__part", F.shiftright("__mid", 33)))
+    ranged = kept(flagged.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                  .withColumn("__mid", F.monotonically_increasing_id())
+                  .withColumn("__part", F.shiftright("__mid", 33)), "episodes")
     present_mid = F.when(F.col("__present") == 1, F.col("__mid"))
     local = ranged.withColumn("__last", F.max(present_mid).over(
         Window.partitionBy("__part", "storeid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)))
@@ -275,10 +277,12 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_day_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Line counts and quantity and amount totals per store and sale day on both sides, without keys."""
+    """Line counts and quantity and amount totals per store and sale day on both sides, without keys.
+
+    Amounts are added as decimals, so that the order of the rows never shows in a total.
+    """
     def amount(c: Column) -> Column:
-        v = c.cast("double")
-        return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
+        return F.when(~F.isnan(c.cast("double")), c.cast("decimal(28,10)"))
     s = source_table(spark, folder).select(F.col("storeid").cast("bigint").alias("storeid"),
                                            F.to_date("saledt").alias(DAY), "qty", amount(F.col("amount")).alias("a"),
                                            F.lit(1).alias("__s"), F.lit(0).alias("__t"))
@@ -288,58 +292,54 @@ def store_day_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("__s").cast("bigint").alias("s_lines"), F.sum("__t").cast("bigint").alias("t_lines"),
         F.coalesce(F.sum(F.when(F.col("__s") == 1, F.col("qty"))), F.lit(0)).cast("bigint").alias("s_qty"),
         F.coalesce(F.sum(F.when(F.col("__t") == 1, F.col("qty"))), F.lit(0)).cast("bigint").alias("t_qty"),
-        F.coalesce(F.sum(F.when(F.col("__s") == 1, F.col("a"))), F.lit(0.0)).alias("s_amount"),
-        F.coalesce(F.sum(F.when(F.col("__t") == 1, F.col("a"))), F.lit(0.0)).alias("t_amount"))
+        F.coalesce(F.sum(F.when(F.col("__s") == 1, F.col("a"))), F.lit(0)).cast("double").alias("s_amount"),
+        F.coalesce(F.sum(F.when(F.col("__t") == 1, F.col("a"))), F.lit(0)).cast("double").alias("t_amount"))
     return g.withColumn("amount_diff", F.col("t_amount") - F.col("s_amount"))
 
 
 def receipt_reconcile_backfill(spark: SparkSession, folder: str, store: str | None = None,
-                               batch_days: int = 7) -> DataFrame:
-    """One summary row per day of the span, stored day by day so a restart skips finished days.
-
-    Days are processed in batches of ``batch_days``; each batch is one
-    aggregation whose day partitions are written as soon as it completes.
-    """
+                               days_at_once: int = 4) -> DataFrame:
+    """One summary row per day of the span. Each day is stored as soon as it is done, and a restart skips it."""
     store = store or job_folder(spark, "receipt_backfill", folder)
-    days = sorted(r[DAY] for r in span_days(spark, folder).collect())
-    stored = read_report(spark, store)
-    done = set() if stored is None else {r[DAY] for r in stored.select(DAY).distinct().collect()}
-    todo = [d for d in days if d not in done]
-    for i in range(0, len(todo), batch_days):
-        batch = todo[i:i + batch_days]
-        cmp = span_comparison(spark, folder, batch)
-        groups = spark.createDataFrame([(d,) for d in batch], f"{DAY} date")
-        write_report(cmp.summary([DAY], groups=groups), store, partition_by=[DAY])
-    out = spark.read.parquet(store)
-    return out.select(F.col(DAY).cast("date").alias(DAY), "source_rows", "target_rows", "missing_keys", "extra_keys",
-                      "duplicate_keys", "matched_pairs", "changed_pairs", "same_pairs", "skipped_columns",
-                      "count_ok", "passed")
+    days = [r[DAY] for r in span_days(spark, folder).orderBy(DAY).collect()]
+    schema = span_comparison(spark, folder, days[:1]).summary([DAY]).schema
+    stored = read_report(spark, store, schema)
+    done = set() if stored is None else {r[DAY] for r in stored.select(DAY).collect()}
+
+    def run(day: _dt.date) -> None:
+        only = spark.createDataFrame([(day,)], f"{DAY} date")
+        replace_partition(span_comparison(spark, folder, [day]).summary([DAY], groups=only).drop(DAY), store, day=day)
+
+    with ThreadPoolExecutor(days_at_once) as pool:
+        list(pool.map(run, [d for d in days if d not in done]))
+    return spark.read.schema(schema).parquet(store).select(*schema.names)
 
 
 def approx_key_counts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per day and side: exact prepared rows and a HyperLogLog estimate of distinct keys."""
+    """Per day and side: exact prepared rows and a HyperLogLog estimate of distinct keys; a day a side lacks has 0."""
     cmp = span_comparison(spark, folder)
     out = []
     for side, df in (("source", cmp.prepared_source), ("target", cmp.prepared_target)):
         h = F.xxhash64(*[col(k) for k in KEYS])
-        out.append(df.groupBy(DAY).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.approx_count_distinct(h, rsd).cast("double").alias("keys_est"))
-                   .select(DAY, F.lit(side).alias("side"), "rows", "keys_est"))
+        found = df.groupBy(DAY).agg(F.count(F.lit(1)).alias("rows"),
+                                    F.approx_count_distinct(h, rsd).cast("double").alias("keys_est"))
+        out.append(span_days(spark, folder).join(found, DAY, "left").select(
+            DAY, F.lit(side).alias("side"), F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.coalesce("keys_est", F.lit(0.0)).alias("keys_est")))
     return out[0].unionByName(out[1])
 
 
 def source_latest_rows(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     """Per key, the rows with the greatest ``load_ts``; exact repeats collapse, ties of different rows stay.
 
-    The join back on (key, load_ts) hashes on both, so a key with many
-    loads spreads over tasks instead of one window partition.
+    NULL is a key like any other. Repeats go first, so that the join back
+    carries fewer rows; Spark splits it where one key has very many loads.
     """
+    df = df.distinct()
     kcols = [F.col(k) if isinstance(k, str) else k for k in key]
-    names = [f"__k{i}" for i in range(len(kcols))]
-    keyed = df.select(*[c.alias(n) for c, n in zip(kcols, names)], *[col(c) for c in df.columns])
-    latest = keyed.groupBy(*names).agg(F.max("load_ts").alias("__lt"))
-    joined = keyed.join(latest, [*names], "inner").where(F.col("load_ts") == F.col("__lt"))
-    return joined.select(*[col(c) for c in df.columns]).distinct()
+    latest = df.groupBy(*[c.alias(f"__k{i}") for i, c in enumerate(kcols)]).agg(F.max("load_ts").alias("__latest"))
+    same = reduce(lambda a, b: a & b, [c.eqNullSafe(latest[f"__k{i}"]) for i, c in enumerate(kcols)])
+    return df.join(latest, same & F.col("load_ts").eqNullSafe(F.col("__latest")), "left_semi")
 
 
 def receipt_reconcile_last_write(spark: SparkSession, folder: str) -> DataFrame:

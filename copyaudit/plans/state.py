@@ -1,120 +1,47 @@
-"""Current-state tables kept by upserting warehouse load partitions, and reading
-the serving store directly through its connector."""
+"""A current-state table of warehouse receipt lines, kept by upserting load partitions."""
 
 from __future__ import annotations
 
-import datetime as _dt
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copyaudit.plans.receipts import RUN_DAY, source_table
+from copyaudit.plans.receipts import source_table
 from copyaudit.plans.span import source_latest_rows
-from copyaudit.plans.suite import SUITE_SCHEMA, run_daily_suite
-from copyaudit.sources.sinks import write_report
+from copyaudit.sources.sinks import read_report, replace_partitions, write_report
 from copyaudit.sources.storage import job_folder
-from copyaudit.sources.tables import SERVING_STORE_FORMAT, read_serving_table, table_path
 
 NATURAL_KEY = ["storeid", "saledt", "receipt_no", "line_no"]
+SALE_DAY = "__sale_day"
 
 
-def upsert_partitions(spark: SparkSession, state_dir: str, batch: DataFrame, applied: list[str]) -> None:
-    """Merge a batch of load partitions into the state: per key, the rows with the latest ``load_ts``.
+def upsert_loads(spark: SparkSession, state_dir: str, batch: DataFrame) -> None:
+    """Merge warehouse rows into the state: per key, the rows with the latest ``load_ts``.
 
-    Each merge writes a new numbered version of the state and a record of
-    the applied partitions next to it; readers always take the newest
-    complete version, so a stop part-way leaves the previous state intact.
-    Re-applying a partition changes nothing because the merge is idempotent.
+    The sale time is part of the key, so only the sale days in the batch are
+    read and rewritten. Merging the same rows again changes nothing.
     """
-    current = latest_state(spark, state_dir)
-    merged = batch if current is None else current.unionByName(batch)
-    state = source_latest_rows(merged, NATURAL_KEY)
-    version = _next_version(spark, state_dir)
-    path = os.path.join(state_dir, f"v{version:06d}")
-    write_report(state, os.path.join(path, "rows"))
-    done = set(applied_partitions(spark, state_dir)) | set(applied)
-    write_report(spark.createDataFrame([(d,) for d in sorted(done)], "dt string"), os.path.join(path, "applied"))
-
-
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "applied/_SUCCESS"))
-        if name.startswith("v") and name[1:].isdigit() and done:
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def _next_version(spark: SparkSession, state_dir: str) -> int:
-    v = _versions(spark, state_dir)
-    return (v[-1] + 1) if v else 1
-
-
-def latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    v = _versions(spark, state_dir)
-    return None if not v else spark.read.parquet(os.path.join(state_dir, f"v{v[-1]:06d}", "rows"))
-
-
-def applied_partitions(spark: SparkSession, state_dir: str) -> list[str]:
-    v = _versions(spark, state_dir)
-    if not v:
-        return []
-    return [r.dt for r in spark.read.parquet(os.path.join(state_dir, f"v{v[-1]:06d}", "applied")).collect()]
+    batch = batch.withColumn(SALE_DAY, F.to_date("saledt"))
+    days = [r[0] for r in batch.select(SALE_DAY).distinct().collect()]
+    current = read_report(spark, f"{state_dir}/rows", batch.schema)
+    if current is not None:
+        batch = batch.unionByName(current.where(F.col(SALE_DAY).isin(days)))
+    replace_partitions(source_latest_rows(batch, NATURAL_KEY), f"{state_dir}/rows", SALE_DAY, days)
 
 
 def source_latest_per_key(spark: SparkSession, folder: str, state_dir: str | None = None,
-                          batch_partitions: int = 7) -> DataFrame:
+                          loads_at_once: int = 7) -> DataFrame:
     """The warehouse receipt state after applying every ``dt`` partition in load order.
 
-    Partitions already applied are skipped on a rerun; the rest are merged
-    ``batch_partitions`` at a time.
+    Partitions applied before are skipped; the others are merged ``loads_at_once`` at a time.
     """
     state_dir = state_dir or job_folder(spark, "receipt_state", folder)
-    src = source_table(spark, folder)
-    all_dts = sorted(r.dt for r in src.select("dt").distinct().collect())
-    todo = [d for d in all_dts if d not in set(applied_partitions(spark, state_dir))]
-    for i in range(0, len(todo), batch_partitions):
-        chunk = todo[i:i + batch_partitions]
-        upsert_partitions(spark, state_dir, src.where(F.col("dt").isin(chunk)), chunk)
-    state = latest_state(spark, state_dir)
-    return state.select(*src.columns) if state is not None else src.limit(0)
-
-
-def connector_available(spark: SparkSession, format: str = SERVING_STORE_FORMAT) -> bool:
-    """Whether the serving-store data source is on the classpath."""
-    jvm = spark.sparkContext._jvm
-    for cls in (format, f"{format}.DefaultSource"):
-        try:
-            jvm.java.lang.Class.forName(cls)
-            return True
-        except Exception:
-            continue
-    return False
-
-
-def serving_store_direct_read(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY,
-                              keyspace_tables: dict[str, str] | None = None) -> DataFrame:
-    """Run the receipt cases against the serving store read by keyspace and table through its connector.
-
-    Where the connector is not installed, the exported copy of the same
-    table stands in, and the ``target_read`` column says which was used.
-    """
-    use_connector = connector_available(spark)
-
-    def read_target(session: SparkSession, table: str) -> DataFrame:
-        if use_connector:
-            keyspace = (keyspace_tables or {}).get(table, "retail_ks")
-            return read_serving_table(session, keyspace, table)
-        return session.read.parquet(table_path(folder, table))
-
-    store = job_folder(spark, "direct_read", folder)
-    summary = run_daily_suite(spark, folder, day, store, resume=False, read_target=read_target)
-    how = "connector" if use_connector else "export copy"
-    return summary.select(*[c.name for c in SUITE_SCHEMA.fields], F.lit(how).alias("target_read"))
+    source = source_table(spark, folder)
+    applied = read_report(spark, f"{state_dir}/applied", "dt string")
+    done = set() if applied is None else {r.dt for r in applied.collect()}
+    loads = sorted(r.dt for r in source.select("dt").distinct().collect() if r.dt not in done)
+    for at in range(0, len(loads), loads_at_once):
+        some = loads[at:at + loads_at_once]
+        upsert_loads(spark, state_dir, source.where(F.col("dt").isin(some)))
+        write_report(spark.createDataFrame([(d,) for d in some], "dt string"), f"{state_dir}/applied", mode="append")
+    state = read_report(spark, f"{state_dir}/rows", source.withColumn(SALE_DAY, F.to_date("saledt")).schema)
+    return source.limit(0) if state is None else state.select(*source.columns)

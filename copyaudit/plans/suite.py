@@ -4,7 +4,7 @@
   cases. For each case, the day slices of all requested days are unioned
   and compared with the run day as a leading key, so one aggregation
   pipeline per case covers every day.
-* :func:`run_daily_suite` runs one day case by case, writes each case's
+* :func:`run_daily_suite` runs the cases of one day, writes each case's
   missing, extra and changed details and then its summary (the summary
   marks the case as done), and on a restart skips cases already done.
 * :func:`write_findings` reruns a day from scratch, replacing only that
@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from copyaudit.functions.types import col
 from copyaudit.operators.comparison import Comparison
 from copyaudit.plans.cases import Case, TargetReader, case_comparison, case_sides, catalog_target, collect_cases, \
     column_roles, for_day, parse_cases
-from copyaudit.sources.sinks import merge_by_key, read_report, with_run_tags, write_report
+from copyaudit.sources.sinks import merge_by_key, read_report, replace_partition
 from copyaudit.sources.storage import job_folder
 from copyaudit.plans.receipts import RUN_DAY
 from copyaudit.sources.tables import as_date, read_parquet_table, register_tables
@@ -46,6 +47,7 @@ SUITE_SCHEMA = T.StructType(
        T.StructField("passed", T.BooleanType()), T.StructField("error", T.StringType())])
 DATASETS = ["summary", "missing", "extra", "changed"]
 RUN_DAY_KEY = "__run_day"
+CASES_AT_ONCE = 4
 
 
 def prepare_catalog(spark: SparkSession, folder: str) -> None:
@@ -113,7 +115,7 @@ def suite_summaries(spark: SparkSession, folder: str, days: Sequence[str | _dt.d
         try:
             cmp = _multi_day_comparison(spark, folder, rows, read_target)
         except Exception as exc:  # an unreadable or invalid case must not stop the others
-            invalid += [(d, name, str(exc).splitlines()[0][:500]) for d in run_days]
+            invalid += [(d, name, str(exc)) for d in run_days]
             continue
         planned.append((name, cmp))
     days_frame = spark.createDataFrame([(d,) for d in run_days], f"{RUN_DAY_KEY} date")
@@ -140,56 +142,69 @@ def _case_details(cmp: Comparison, stats: DataFrame) -> dict[str, DataFrame]:
     return {"missing": missing, "extra": extra, "changed": changed}
 
 
+def _run_case(store: str, day: _dt.date, name: str, plan: Comparison) -> None:
+    """Store a case's details, then its summary, which marks the case as done."""
+    stats = plan.key_stats().persist()
+    try:
+        for dataset, frame in _case_details(plan, stats).items():
+            replace_partition(frame, f"{store}/{dataset}", run_day=day, case_name=name)
+        summary = plan.summary(stats=stats).select(
+            F.lit(True).alias("valid"), *COUNT_COLUMNS, "skipped_columns", "count_ok", "passed",
+            F.lit(None).cast("string").alias("error"))
+        replace_partition(summary, f"{store}/summary", run_day=day, case_name=name)
+    finally:
+        stats.unpersist()
+
+
 def run_daily_suite(spark: SparkSession, folder: str, day: str | _dt.date, store: str, resume: bool = True,
                     read_target: TargetReader = catalog_target) -> DataFrame:
     """Run every case for ``day``, storing summary and detail datasets under ``store``.
 
-    Cases are validated before any runs. Each valid case runs as its own
-    jobs, so one failing case never stops the others. With ``resume``,
-    cases whose summary for ``day`` is already stored are not rerun.
-    Returns the stored summary rows of ``day``.
+    Cases are validated before any runs, then run side by side, each as jobs
+    of its own. A case that fails while it runs stops no other: its row says
+    so, but nothing marks it as done, so that the next call tries it again.
+    With ``resume``, cases whose summary for ``day`` is stored are not rerun.
     """
     d = as_date(day)
     prepare_catalog(spark, folder)
-    cases = load_cases(spark, folder, d)
     plans: dict[str, Comparison | str] = {}
-    for case in cases:
+    for case in load_cases(spark, folder, d):
         try:
             plans[case.case_name] = case_comparison(spark, case, read_target)
         except Exception as exc:  # validation failures are reported per case
-            plans[case.case_name] = str(exc).splitlines()[0][:500]
-    done: set[str] = set()
-    stored = read_report(spark, f"{store}/summary")
-    if resume and stored is not None:
-        done = {r.case_name for r in stored.where(F.col("run_day") == F.lit(d)).select("case_name").distinct().collect()}
-    for case in cases:
-        name = case.case_name
-        if name in done:
-            continue
+            plans[case.case_name] = str(exc)
+    done = {r.case_name for r in stored_findings(spark, store, "summary", d).select("case_name").collect()} if resume \
+        else set()
+
+    def run(name: str) -> tuple | None:
         plan = plans[name]
-        if isinstance(plan, str):
-            summary = _invalid_rows(spark, [(d, name, plan)]).drop("run_day")
-            write_report(with_run_tags(summary.drop("case_name"), d, name), f"{store}/summary",
-                         partition_by=["run_day", "case_name"])
-            continue
-        stats = plan.key_stats().persist()
         try:
-            for ds, frame in _case_details(plan, stats).items():
-                write_report(with_run_tags(frame, d, name), f"{store}/{ds}", partition_by=["run_day", "case_name"])
-            summary = plan.summary(stats=stats).select(
-                F.lit(True).alias("valid"), *COUNT_COLUMNS, "skipped_columns", "count_ok", "passed",
-                F.lit(None).cast("string").alias("error"))
-            write_report(with_run_tags(summary, d, name), f"{store}/summary", partition_by=["run_day", "case_name"])
-        except Exception as exc:  # a runtime failure is recorded, the next case still runs
+            if isinstance(plan, str):
+                invalid = _invalid_rows(spark, [(d, name, plan)]).drop("run_day", "case_name")
+                replace_partition(invalid, f"{store}/summary", run_day=d, case_name=name)
+            else:
+                _run_case(store, d, name, plan)
+        except Exception as exc:
             log.warning("case %s failed for %s: %s", name, d, exc)
-            summary = _invalid_rows(spark, [(d, name, str(exc).splitlines()[0][:500])]).drop("run_day")
-            rows = summary.withColumn("valid", F.lit(True))
-            write_report(with_run_tags(rows.drop("case_name"), d, name), f"{store}/summary",
-                         partition_by=["run_day", "case_name"])
-        finally:
-            stats.unpersist()
-    result = spark.read.parquet(f"{store}/summary").where(F.col("run_day") == F.lit(d))
-    return result.select(*[c.name for c in SUITE_SCHEMA.fields])
+            return name, True, *[None] * len(COUNT_COLUMNS), None, False, False, str(exc)
+        return None
+
+    with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+        failed = [row for row in pool.map(run, [name for name in plans if name not in done]) if row]
+    columns = [c.name for c in SUITE_SCHEMA.fields]
+    ran = stored_findings(spark, store, "summary", d).where(
+        F.col("case_name").isin([n for n in plans if n not in {f[0] for f in failed}]))
+    return ran.select(*columns).unionByName(spark.createDataFrame(failed, SUITE_SCHEMA))
+
+
+def stored_findings(spark: SparkSession, store: str, dataset: str, day: str | _dt.date) -> DataFrame:
+    """The stored rows of one dataset (summary, missing, extra or changed) for ``day``."""
+    columns = {"summary": SUITE_SCHEMA.fields[1:], "changed": [
+        T.StructField("key", T.StringType()), T.StructField("flags", T.MapType(T.StringType(), T.IntegerType()))]}
+    schema = T.StructType([*columns.get(dataset, [T.StructField("key", T.StringType())]),
+                           T.StructField("run_day", T.DateType()), T.StructField("case_name", T.StringType())])
+    stored = read_report(spark, f"{store}/{dataset}", schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.where(F.col("run_day") == F.lit(as_date(day)))
 
 
 def daily_reconcile_suite(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY) -> DataFrame:
@@ -204,10 +219,7 @@ def write_findings(spark: SparkSession, folder: str, day: str | _dt.date, store:
     names = summary.select("case_name")
     counts = []
     for ds in DATASETS:
-        stored = read_report(spark, f"{store}/{ds}")
-        per_case = (stored.where(F.col("run_day") == F.lit(d)).groupBy("case_name").agg(
-            F.count(F.lit(1)).alias("rows_written")) if stored is not None
-            else spark.createDataFrame([], "case_name string, rows_written bigint"))
+        per_case = stored_findings(spark, store, ds, d).groupBy("case_name").agg(F.count(F.lit(1)).alias("rows_written"))
         counts.append(names.join(per_case, "case_name", "left").select(
             F.lit(ds).alias("dataset"), "case_name",
             F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written")))

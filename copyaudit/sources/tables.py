@@ -100,15 +100,3 @@ def substitute_day(text: str | None, day: str | _dt.date, token: str = "fordtrep
     if text is None:
         return None
     return text.replace(token, as_date(day).isoformat())
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Cache a prepared side and expose it to SQL; release it with :func:`release`."""
-    df.persist()
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def release(spark: SparkSession, df: DataFrame, name: str) -> None:
-    df.unpersist()
-    spark.catalog.dropTempView(name)

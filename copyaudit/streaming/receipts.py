@@ -24,14 +24,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copyaudit.plans.receipts import KEYS, source_table, target_table
+from copyaudit.plans.receipts import KEYS, source_table
 from copyaudit.plans.span import DAY, span_comparison, store_day_counts
-from copyaudit.sources.sinks import merge_by_key, read_report, write_report
+from copyaudit.sources.sinks import merge_by_key, read_report, replace_partitions, write_report
 from copyaudit.sources.storage import job_folder
 from copyaudit.sources.tables import table_path
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+FILES_AT_ONCE = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """A folder of Parquet files (or one named file in its folder) read as a stream, a bounded
     number of files per batch."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -48,11 +51,24 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def dedup_source_stream(spark: SparkSession, source_path: str, out: str, checkpoint: str) -> DataFrame:
-    """Stream warehouse rows to ``out`` with exact repeats dropped, however late the copy comes."""
+def dedup_source_stream(spark: SparkSession, source_path: str, out: str, checkpoint: str,
+                        max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
+    """Stream warehouse rows to ``out`` with exact repeats dropped, however late the copy comes.
+
+    What must be remembered of each row is a SHA-256 of it, in a state store on disk.
+    """
     schema = spark.read.parquet(source_path).schema
-    stream = file_stream(spark, source_path, schema).dropDuplicates()
-    _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    digest = F.sha2(F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}), 256)
+    stream = file_stream(spark, source_path, schema, max_files_per_trigger).withColumn("__row", digest) \
+        .dropDuplicates(["__row"]).drop("__row")
+    provider, on_disk = "spark.sql.streaming.stateStore.providerClass", \
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, on_disk)
+    try:
+        _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    finally:
+        spark.conf.set(provider, before)
     return spark.read.schema(schema).parquet(out)
 
 
@@ -73,69 +89,64 @@ def late_write_counts(spark: SparkSession, target_path: str, out: str, checkpoin
                                           "writes", "late_writes", "max_load_ts")
 
 
-def _staged_day_recompute(spark: SparkSession, target_path: str, work: str, checkpoint: str,
+def _staged_day_recompute(spark: SparkSession, folder: str, target_path: str, work: str, checkpoint: str,
                           recompute: Callable[[SparkSession, DataFrame, list], DataFrame],
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Stage each batch of serving-store rows and rebuild the result days the batch touched."""
+                          max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
+    """Stage each batch of serving-store rows and rebuild the result days the batch touched.
+
+    A day is replaced as a whole, also when nothing is left to report for it.
+    Warehouse days without any streamed row are compared with an empty side.
+    """
     schema = spark.read.parquet(target_path).schema
     stream = file_stream(spark, target_path, schema, max_files_per_trigger)
-    staged, result = os.path.join(work, "staged"), os.path.join(work, "result")
+    staged, result = f"{work}/staged", f"{work}/result"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(batch_id))
         write_report(tagged, staged, partition_by=["sale_day", "batch_id"])
-        days = [r.sale_day for r in batch.select("sale_day").distinct().collect()]
-        if not days:
-            return
-        rows = session.read.schema(tagged.schema).parquet(staged).where(F.col("sale_day").isin(days))
-        write_report(recompute(session, rows.drop("batch_id"), days), result, partition_by=[DAY])
+        every = session.read.schema(tagged.schema).parquet(staged)
+        days = [r.sale_day for r in every.where(F.col("batch_id") == batch_id).select("sale_day").distinct().collect()]
+        if days:
+            rows = every.where(F.col("sale_day").isin(days)).drop("batch_id")
+            replace_partitions(recompute(session, rows, days), result, DAY, days)
     _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
-    return read_report(spark, result)
+    nothing = spark.createDataFrame([], schema)
+    arrived = read_report(spark, staged, schema)
+    have = set() if arrived is None else {r.sale_day for r in arrived.select("sale_day").distinct().collect()}
+    others = {r[0] for r in source_table(spark, folder).select(F.to_date("dt")).distinct().collect()} - have
+    untouched = recompute(spark, nothing, sorted(others))
+    if others:
+        replace_partitions(untouched, result, DAY, others)
+    return spark.read.schema(untouched.schema).parquet(result) if have or others else untouched
 
 
 def stream_key_diff(spark: SparkSession, folder: str, work: str, target_path: str | None = None,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Missing and extra receipt keys per day, kept current as serving-store rows stream in."""
     def recompute(session: SparkSession, staged: DataFrame, days: list) -> DataFrame:
         census = span_comparison(session, folder, days, target=staged.distinct()).census()
         one_sided = census.where((F.col("source_n") == 0) | (F.col("target_n") == 0))
         kind = F.when(F.col("target_n") == 0, F.lit("missing")).otherwise(F.lit("extra"))
         return one_sided.select(kind.alias("kind"), *KEYS, DAY)
-    out = _staged_day_recompute(spark, target_path or table_path(folder, "tgt_receipt_lines"),
+    out = _staged_day_recompute(spark, folder, target_path or table_path(folder, "tgt_receipt_lines"),
                                 os.path.join(work, "state"), os.path.join(work, "checkpoint"), recompute,
                                 max_files_per_trigger)
-    return _with_all_days(spark, folder, out, lambda s, d: recompute(s, target_table(s, folder).limit(0), d)) \
-        .select(F.col(DAY).cast("date").alias(DAY), "kind", "storeid", "saledt", "receipt_no", "line_no")
+    return out.select(F.col(DAY).cast("date").alias(DAY), "kind", "storeid", "saledt", "receipt_no", "line_no")
 
 
 def stream_store_day_summary(spark: SparkSession, folder: str, work: str, target_path: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Per day and store reconciliation counts, kept current as serving-store rows stream in."""
     def recompute(session: SparkSession, staged: DataFrame, days: list) -> DataFrame:
         return store_day_counts(span_comparison(session, folder, days, target=staged))
-    out = _staged_day_recompute(spark, target_path or table_path(folder, "tgt_receipt_lines"),
+    out = _staged_day_recompute(spark, folder, target_path or table_path(folder, "tgt_receipt_lines"),
                                 os.path.join(work, "state"), os.path.join(work, "checkpoint"), recompute,
                                 max_files_per_trigger)
-    out = _with_all_days(spark, folder, out, lambda s, d: recompute(s, target_table(s, folder).limit(0), d))
     return out.select(F.col(DAY).cast("date").alias(DAY), "storeid", "source_rows", "target_rows", "missing_keys",
                       "extra_keys", "changed_pairs")
 
 
-def _with_all_days(spark: SparkSession, folder: str, out: DataFrame | None,
-                   empty_target: Callable[[SparkSession, list], DataFrame]) -> DataFrame:
-    """Add result rows for warehouse days that no streamed row touched (their target side is empty)."""
-    src_days = {r[DAY] for r in source_table(spark, folder).select(F.to_date("dt").alias(DAY)).distinct().collect()}
-    have = set() if out is None else {r[DAY] for r in out.select(F.col(DAY).cast("date").alias(DAY))
-                                      .distinct().collect()}
-    missing_days = sorted(src_days - have)
-    extra = empty_target(spark, missing_days) if missing_days else None
-    if out is None:
-        return extra
-    out = out.withColumn(DAY, F.col(DAY).cast("date"))
-    return out if extra is None else out.unionByName(extra.select(*out.columns))
-
-
 def streaming_source_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse receipt lines streamed once each, double-loaded copies removed."""
     work = job_folder(spark, "stream_source_dedup", folder)
