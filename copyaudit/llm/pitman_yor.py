@@ -97,23 +97,30 @@ class WordRestaurant:
 
 
 class ContextRestaurants:
-    """Words after common words: counts of common words one by one, all others as customers that went on to the parent."""
+    """Words after common words. Common words are counted one by one, by pair; all others (``others``, by context)
+    are customers that went on to the parent."""
 
-    def __init__(self, counts: np.ndarray, others: np.ndarray):
-        self.counts, self.others = counts, others
-        self.tables = np.minimum(counts, 1).astype(float)
+    def __init__(self, context: np.ndarray, word: np.ndarray, counts: np.ndarray, others: np.ndarray):
+        self.context, self.word, self.counts, self.others = context, word, counts, others
+        self.tables = np.ones(len(counts))
+
+    def _by(self, place: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(place, values, len(self.others))
+
+    def arriving(self) -> np.ndarray:
+        """Tables of each common word, which are its customers at the parent."""
+        return self._by(self.word, self.tables)
 
     def sample(self, parent: np.ndarray, salt: int) -> None:
-        new = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * self.tables.sum(1, keepdims=True)
-        at = np.nonzero(self.counts.ravel())[0]
-        self.tables = np.zeros(self.counts.shape)
-        self.tables.ravel()[at] = seat(self.counts.ravel()[at], (new * parent).ravel()[at], CONTEXT_DISCOUNT, at, salt)
+        new = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * self._by(self.context, self.tables)
+        self.tables = seat(self.counts, new[self.context] * parent[self.word], CONTEXT_DISCOUNT,
+                           self.context * len(self.others) + self.word, salt)
 
     def own_and_passed(self) -> tuple[np.ndarray, np.ndarray]:
-        """What a restaurant itself gives each common word, and the share it leaves to the parent."""
-        total = self.counts.sum(1) + self.others + CONTEXT_STRENGTH
-        passed = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * self.tables.sum(1) + self.others
-        return (self.counts - CONTEXT_DISCOUNT * self.tables) / total[:, None], passed / total
+        """What each restaurant itself gives the words of its pairs, and the share it leaves to the parent."""
+        total = self._by(self.context, self.counts) + self.others + CONTEXT_STRENGTH
+        passed = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * self._by(self.context, self.tables) + self.others
+        return (self.counts - CONTEXT_DISCOUNT * self.tables) / total[self.context], passed / total
 
 
 def last_common(common: np.ndarray) -> np.ndarray:
@@ -160,7 +167,8 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     common = [END, *(bytes(r.word) for r in top)]
     contexts = _count_contexts(rows.where("learn"), common)
     states, restaurants = _sweep(words, common, contexts, kinds, once / (once + 2 * twice) if once and twice else 0.5)
-    own = np.mean([o for o, _ in restaurants], axis=0).astype(np.float32)
+    own = np.zeros((len(common), len(common)), np.float32)
+    own[contexts.context, contexts.word] = np.mean([o for o, _ in restaurants], axis=0)
     passed = np.mean([p for _, p in restaurants], axis=0)
     shared = docs.sparkSession.sparkContext.broadcast((own, passed, states))
 
@@ -214,22 +222,23 @@ def _count_contexts(learnt: DataFrame, common: list[bytes]) -> ContextRestaurant
         at = np.nonzero(pairs)[0]
         yield pd.DataFrame({"pair": at, "n": pairs[at]})
 
-    found = learnt.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(width * width)
-    counts[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy()
-    counts = counts.reshape(width, width)[:-1]
-    return ContextRestaurants(counts[:, 1:], counts[:, 0])
+    found = learnt.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")) \
+        .orderBy("pair").toArrow()
+    context, word = np.divmod(found["pair"].to_numpy(), width)
+    counts, is_common = found["n"].to_numpy().astype(float), word > 0
+    others = np.bincount(context[~is_common], counts[~is_common], len(common))
+    return ContextRestaurants(context[is_common], word[is_common] - 1, counts[is_common], others)
 
 
 def _sweep(words: DataFrame, common: list[bytes], contexts: ContextRestaurants, kinds: int,
            discount: float) -> tuple[list[WordRestaurant], list[tuple[np.ndarray, np.ndarray]]]:
     """Gibbs sweeps over both levels; the states of the last ones."""
-    raw, tables = contexts.counts.sum(0), float(kinds)
+    raw, tables = np.bincount(contexts.word, contexts.counts, len(common)), float(kinds)
     parent = (raw + 0.1) / (raw.sum() + contexts.others.sum() + 0.1 * (kinds + 1))
     states, restaurants = [], []
     for sweep in range(SWEEPS):
         contexts.sample(parent, sweep)
-        arriving = contexts.tables.sum(0)
+        arriving = contexts.arriving()
         state = WordRestaurant(dict(zip(common, arriving.tolist())), float(arriving.sum() + contexts.others.sum()), tables,
                                tables, discount, kinds, sweep)
         tables = _count_tables(words, state)
