@@ -254,13 +254,14 @@ WHERE CAST(s.dt AS DATE) > CAST(s.saledt AS DATE)
 STORE_DAY_AMOUNT_TOTALS = """
 WITH u AS (
   SELECT CAST(storeid AS BIGINT) AS storeid, CAST(saledt AS DATE) AS day, 1 AS sl, 0 AS tl, qty AS sq, 0 AS tq,
-         CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS sa, 0.0 AS ta
+         CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE CAST(amount AS DECIMAL(28,10)) END AS sa,
+         CAST(0 AS DECIMAL(28,10)) AS ta
   FROM src_receipt_lines
   UNION ALL
-  SELECT store_id, sale_day, 0, 1, 0, qty, 0.0, coalesce(CAST(amt AS DOUBLE), 0.0) FROM tgt_receipt_lines)
+  SELECT store_id, sale_day, 0, 1, 0, qty, 0, coalesce(amt, 0) FROM tgt_receipt_lines)
 SELECT storeid, day, CAST(sum(sl) AS BIGINT) AS s_lines, CAST(sum(tl) AS BIGINT) AS t_lines,
-       CAST(sum(sq) AS BIGINT) AS s_qty, CAST(sum(tq) AS BIGINT) AS t_qty, sum(sa) AS s_amount, sum(ta) AS t_amount,
-       sum(ta) - sum(sa) AS amount_diff
+       CAST(sum(sq) AS BIGINT) AS s_qty, CAST(sum(tq) AS BIGINT) AS t_qty, CAST(sum(sa) AS DOUBLE) AS s_amount,
+       CAST(sum(ta) AS DOUBLE) AS t_amount, CAST(sum(ta) AS DOUBLE) - CAST(sum(sa) AS DOUBLE) AS amount_diff
 FROM u GROUP BY storeid, day
 """
 
