@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 
 PARTS = "part long, documents long, tokens long, width int"
 KINDS = ("tokens", "offsets", "ids")
+TEXTS_AT_ONCE = 500
+#: ASCII marks but the apostrophe, with which contractions begin.
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Stands for a null document id in the ``.ids`` files.
 NO_ID = np.iinfo(np.int64).min
 
@@ -34,6 +39,42 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
 
 
+class Recent:
+    """Computed values by key, of which those go that were not asked for since the last ``limit`` new ones."""
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes | None]], limit: int):
+        self.compute, self.limit = compute, limit
+        self.values: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+
+    def holding(self, keys: set[str]) -> dict[str, bytes | None]:
+        """A mapping with all of ``keys``."""
+        if len(self.values) > self.limit:
+            self.values, self.older = {}, self.values
+        new = keys - self.values.keys()
+        self.values.update((k, self.older[k]) for k in new & self.older.keys())
+        new = list(new - self.older.keys())
+        self.values.update(zip(new, self.compute(new)))
+        return self.values
+
+
+def units_of(word: str) -> list[str]:
+    """Cut a word, with the space before it, at line ends and between letters and punctuation, where the split
+    pattern of a byte-level vocabulary cuts too. What begins with white space belongs to a longer gap and has no units."""
+    if not word or word[0].isspace():
+        return []
+    lines = word.split("\n")
+    if len(lines) > 1 and not all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+        return [" " + word]
+    units = []
+    for before, line in zip([" ", *[""] * len(lines)], lines):
+        letters = line.rstrip(PUNCTUATION)
+        units += [before + letters, line[len(letters):]] if letters.isalpha() and letters != line else [before + line]
+        units.append("\n")
+    del units[-1]
+    return units
+
+
 class TextEncoder:
     """Encodes whole texts, each space-separated word only once while it stays in a bounded cache.
 
@@ -47,32 +88,38 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-        self.cached_words = cached_words
-        self.words: dict[str, bytes] = {}
+        self.units = Recent(self._whole, cached_words)
+        self.words = Recent(self._join_units, cached_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes()
+        return [array(self.dtype.char, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _join_units(self, words: list[str]) -> list[bytes | None]:
+        cut = [(" " + w,) if w.isalpha() else units_of(w) for w in words]
+        ids = self.units.holding(set(chain.from_iterable(cut)))
+        return [ids[units[0]] if len(units) == 1 else b"".join(map(ids.__getitem__, units)) if units else None
+                for units in cut]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as raw integers of ``dtype``."""
         split = [t.split(" ") for t in texts]
-        words = set().union(*(s[1:] for s in split))
-        new = words - self.words.keys()
-        if len(self.words) + len(new) > self.cached_words:
-            self.words.clear()
-            new = words
-        plain = [w for w in new if w and not w[0].isspace()]
-        self.words.update(zip(plain, self._whole([" " + w for w in plain])))
+        ids = self.words.holding(set().union(*(s[1:] for s in split)))
         done = []
         for text, head, parts in zip(texts, self._whole([s[0] for s in split]), split):
             try:
-                done.append(head + b"".join(map(self.words.__getitem__, parts[1:])))
-            except KeyError:  # a word after a longer gap
+                done.append(head + b"".join(map(ids.__getitem__, parts[1:])))
+            except TypeError:  # None: a word after a longer gap
                 done.append(self._whole([text])[0])
         return done
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per Python process, so that its words serve all tasks that follow there."""
+    return TextEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Encode every text, append ``end_id`` and write the parts to ``folder``; one row per part.
@@ -88,15 +135,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         first = next(batches, None)
         if first is None:
             return
-        encoder, passing, part = TextEncoder(tokenizer_file), uuid.uuid4().hex, TaskContext.get().partitionId()
+        encoder, passing, part = _encoder(tokenizer_file), uuid.uuid4().hex, TaskContext.get().partitionId()
         system, path = _file_system(folder)
         system.create_dir(path, recursive=True)
         streams = {kind: system.open_output_stream(f"{path}/{passing}.{kind}") for kind in KINDS}
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         documents = tokens = 0
         for batch in chain([first], batches):
-            for at in range(0, len(batch), 500):
-                encoded = encoder.encode(list(batch["text"].iloc[at:at + 500]))
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                encoded = encoder.encode(list(batch["text"].iloc[at:at + TEXTS_AT_ONCE]))
                 sizes = np.array([len(e) // encoder.dtype.itemsize + 1 for e in encoded], dtype="<i8")
                 streams["tokens"].write(b"".join(e + end for e in encoded))
                 streams["offsets"].write((tokens + np.cumsum(sizes) - sizes).astype("<i8").tobytes())
