@@ -324,13 +324,10 @@ class Comparison:
         nested = isinstance(self._s.schema[f"__v{j}"].dataType, (T.ArrayType, T.StructType, T.MapType))
         return F.to_json(F.struct(f"__v{j}")) if nested else F.col(f"__v{j}").cast("string")
 
-    def sampled(self, fraction: float, seed: int) -> Comparison:
-        """The same comparison limited to about ``fraction`` of the keys, the same ones on both sides."""
-        import copy
-        other = copy.copy(self)
-        chosen = F.pmod(F.xxhash64(F.lit(seed), *self._kc), F.lit(1 << 30)) < int(min(1.0, fraction) * (1 << 30))
-        other._s, other._t = self._s.where(chosen), self._t.where(chosen)
-        return other
+    def sampled(self, share: float, seed: int) -> Comparison:
+        """The same comparison limited to matched keys drawn by hash, each with chance ``share`` times its pairs."""
+        drawn = F.pmod(F.xxhash64(F.lit(seed), *[col(k) for k in self.keys]), F.lit(1 << 30)) / (1 << 30)
+        return self.restricted(self.census().where(drawn < F.col("source_n") * F.col("target_n") * share))
 
     def value_multisets(self) -> DataFrame:
         """Keys and values of both sides with row counts per distinct row (``source_n``, ``target_n``)."""

@@ -2,8 +2,8 @@
 
 * :func:`sketch_missing_keys` probes warehouse keys against a blocked Bloom
   filter of serving-store keys: eight bits of one 64-bit word for each key.
-* :func:`sampled_mismatch_rate` estimates the changed-pair share from a
-  Bernoulli sample of pairs with a sample size that meets a stated bound.
+* :func:`sampled_mismatch_rate` estimates the changed-pair share from keys
+  drawn in proportion to their pairs, enough of them to meet a stated bound.
 * :func:`column_mapping_inference` proposes a rename map from the values.
 * :func:`mismatch_cause_labels` explains each differing field.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from copyaudit.functions.normalize import DEFAULT_POLICY, format_timestamp, normalize
 from copyaudit.functions.types import TIMESTAMPS, col, type_family
+from copyaudit.operators.comparison import Comparison
 from copyaudit.operators.prepare import rename_columns
 from copyaudit.plans.receipts import KEYS, RUN_DAY, TARGET_RENAME, key_text, receipt_comparison, source_table, \
     target_table
@@ -55,20 +56,27 @@ Z95 = 1.959964
 
 def sampled_mismatch_rate(spark: SparkSession, folder: str, day: str | _dt.date = RUN_DAY,
                           tolerance: float = 0.005, seed: int = 17) -> DataFrame:
-    """Estimate the share of changed pairs of ``day`` from a uniform sample of keys.
+    """Estimate the share of changed pairs of ``day``; see :func:`estimate_changed_share`."""
+    return estimate_changed_share(receipt_comparison(spark, folder, day), tolerance, seed)
 
-    Keys are picked by hash on both sides before anything is compared. The
-    sample aims at ``max(1.96^2 / (4 tol^2), 10000, 1% of pairs)`` pairs, enough
-    for ``|estimate - rate| <= tol`` with 95% confidence even at a rate of one
-    half. Where that is more than all pairs, the share of keys is simply one.
+
+def estimate_changed_share(cmp: Comparison, tolerance: float, seed: int) -> DataFrame:
+    """Estimate the share of changed pairs from keys drawn in proportion to their pairs.
+
+    The sample aims at ``max(1.96^2 / (4 tol^2), 10000, 1% of pairs)`` draws,
+    enough for ``|estimate - rate| <= tol`` with 95% confidence even at a rate
+    of one half. A key with so many pairs that it is sure to be drawn counts
+    whole; the others are weighted by how unlikely their draw was. Values are
+    compared for drawn keys only, and no pair is formed.
     """
-    cmp = receipt_comparison(spark, folder, day)
     matched = cmp.census().agg(F.sum(F.col("source_n") * F.col("target_n"))).first()[0] or 0
     wanted = max(math.ceil(Z95 ** 2 / (4 * tolerance ** 2)), 10000, math.ceil(0.01 * matched))
     share = (wanted + 5 * math.sqrt(wanted)) / max(1, matched)
-    pairs, changed = F.col("matched_pairs"), F.col("changed_pairs")
-    return cmp.sampled(share, seed).summary().select(
-        pairs.alias("sampled_pairs"), F.when(pairs > 0, changed / pairs).otherwise(F.lit(0.0)).alias("rate_est"))
+    pairs = F.col("source_n") * F.col("target_n")
+    weight = 1 / F.least(F.lit(1.0), pairs * share)
+    return cmp.sampled(share, seed).key_stats().agg(
+        F.coalesce(F.sum(pairs), F.lit(0)).alias("sampled_pairs"),
+        F.coalesce(F.sum((pairs - F.col("same_n")) * weight) / F.sum(pairs * weight), F.lit(0.0)).alias("rate_est"))
 
 
 def _mapping_family(dtype: T.DataType) -> str:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from copyaudit.operators.comparison import Comparison
 from copyaudit.plans import estimates, receipts, span, state, stock, stores, suite
 from copyaudit.streaming import receipts as streaming
 
@@ -163,6 +164,16 @@ def test_sampled_rate_exact_on_small_days(spark, sf001):
     assert r.rate_est == pytest.approx(s.changed_pairs / s.matched_pairs)
 
 
+def test_sampled_rate_counts_a_key_with_most_pairs(spark):
+    single = spark.range(100_000).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    hot = spark.range(1000).select(F.lit(-1).cast("long").alias("k"), F.lit(0).alias("v"))
+    changed = F.when((F.col("k") == -1) | (F.col("k") % 4 == 0), 1).otherwise(0)
+    source = single.unionByName(hot)
+    r = estimates.estimate_changed_share(Comparison(source, source.withColumn("v", changed), ["k"]), 0.005, 17).first()
+    assert r.rate_est == pytest.approx(1_025_000 / 1_100_000, abs=0.005)
+    assert 1_000_000 < r.sampled_pairs < 1_100_000
+
+
 def test_approx_key_counts_within_five_percent(spark, sf001):
     exact = {}
     for side, df in (("source", receipts.receipt_prepared_source), ("target", receipts.receipt_prepared_target)):
