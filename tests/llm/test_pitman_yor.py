@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import replace
 from math import log10
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from copyaudit.llm import pitman_yor
 from copyaudit.llm.pitman_yor import WordRestaurant, score_texts, seat, words_of
 
 
@@ -38,11 +40,34 @@ def test_nothing_learnt_and_nothing_to_score(spark):
 
 
 def test_word_probabilities_add_up_to_one():
-    words, counts = [b"a", b"b", b"c", b"d"], np.array([1, 5, 100, 5000])
-    state = WordRestaurant({b"d": 40.0}, 146.0, 4.0, 0.0, 0.5, 4, 0)
-    state = replace(state, opened=float(state.seat(words, counts)[0].sum()))
-    unknown = state.seat([b"unknown"], np.array([0]))[1][0]
-    assert state.seat(words, counts)[1].sum() + unknown == pytest.approx(1)
+    words, customers = np.arange(4, dtype=np.uint64), np.array([1, 5, 100, 40])
+    state = WordRestaurant(146.0, 4.0, 0.0, 0.5, 4, 0)
+    tables = state.seat(words, customers)
+    state = replace(state, opened=float(tables.sum()))
+    unknown = state.chance(np.array([0]), np.array([0]))[0]
+    assert state.chance(customers, tables).sum() + unknown == pytest.approx(1)
+
+
+def test_pairs_of_rare_words_are_learnt(spark, monkeypatch):
+    # 3,000 words, each always followed by the same other one, in an order that differs between documents; made up.
+    monkeypatch.setattr(pitman_yor, "PART_TOKENS", 5000)
+    draw = random.Random(5)
+    couples = [f"left{i} right{i}" for i in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(draw.sample(couples, 3000))) for i in range(6)], "doc_id long, text string")
+    rows = score_texts(docs.repartition(3), F.col("doc_id") > 0).collect()
+    held = next(r for r in rows if r.held_out)
+    # The second word of a couple is nearly sure after the first, so that about half of the base score goes.
+    assert held.n_known == 6001 and held.score > 0.65 * held.base_score
+
+
+def test_probabilities_after_each_word_add_up_to_one(spark):
+    words = ["a", "b", "c", "unknown"]
+    texts = ["", *words, *(f"{v} {w}" for v in words for w in words)]
+    docs = spark.createDataFrame([(-1, "a b a b a c b b a b a a c"), (-2, "a b"), *enumerate(texts)], "doc_id long, text string")
+    chance = {texts[r.doc_id]: 10 ** r.score for r in score_texts(docs, F.col("doc_id") < 0).collect() if r.doc_id >= 0}
+    # The matrix of P(w | v), rescaled so that every word is surely followed by the end; its largest eigenvalue stays 1.
+    rows = [[chance[""], *(chance[w] for w in words)], *([1, *(chance[f"{v} {w}"] / chance[v] for w in words)] for v in words)]
+    assert max(abs(np.linalg.eigvals(np.array(rows)))) == pytest.approx(1)
 
 
 def test_more_pull_opens_more_tables():
