@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copyaudit.llm.alignment import align_tokens, with_link_counts
 from copyaudit.llm.language import learn_languages, predict_language
 from copyaudit.llm.mixing import letter_share, mix_sources, word_count
 from copyaudit.llm.nearest import scaled_integers, top_k
@@ -74,3 +75,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language model scores of every document; nine tenths are learnt from, the rest measures perplexity."""
     return score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how common its links of ids are."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_table(spark, folder, "documents"), os.path.join(vocabularies, "byte_bpe_50k.json"),
+                           os.path.join(vocabularies, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
