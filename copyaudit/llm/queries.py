@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyaudit.llm.alignment import align_tokens, with_link_counts
+from copyaudit.llm.extraction import extract_main_text, learn_extractor
 from copyaudit.llm.language import learn_languages, predict_language
 from copyaudit.llm.mixing import letter_share, mix_sources, word_count
 from copyaudit.llm.nearest import scaled_integers, top_k
+from copyaudit.llm.page_samples import labelled_pages
 from copyaudit.llm.pieces import encode_pieces
 from copyaudit.llm.pitman_yor import score_texts
 from copyaudit.llm.quality import learn_quality, predict_quality
@@ -84,3 +86,8 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
                            os.path.join(vocabularies, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
     return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, by weights learnt from a thousand labelled pages of many layouts."""
+    return extract_main_text(_table(spark, folder, "pages"), learn_extractor(labelled_pages(1000)))
