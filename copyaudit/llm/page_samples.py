@@ -120,7 +120,7 @@ class PageMaker:
                         add(self.draw.choice(["td", "td", "th"]), self.sentences(1, 9))
                     html.append("</tr>")
                 html.append("</table>")
-            elif kind < 0.23:
+            elif kind < 0.3:
                 html.append(self.other(self.draw.choice(["advert", "side", "notice", "share", "form"])))
             else:
                 add(paragraph, self.sentences(1, 150))

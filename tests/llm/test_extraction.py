@@ -15,7 +15,7 @@ PROSE = "A long paragraph of the article, with some commas, that goes on for a w
 
 @pytest.fixture(scope="module")
 def extractor():
-    return learn_extractor(labelled_pages(400))
+    return learn_extractor(labelled_pages(1000))
 
 
 def test_held_out_pages(extractor):
