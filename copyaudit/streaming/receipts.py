@@ -19,10 +19,12 @@ without losing or double counting rows:
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from copyaudit.plans.receipts import KEYS, source_table
 from copyaudit.plans.span import DAY, span_comparison, store_day_counts
@@ -44,13 +46,42 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_available(query_builder, checkpoint: str) -> None:
+    """Process everything that has arrived, then stop; ``checkpoint`` holds the progress."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk, so that it may outgrow memory."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(provider, before)
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """A SHA-256 that differs wherever two rows differ, also in microseconds and between NULL and text."""
+    def exact(value: Column, dtype: T.DataType) -> Column:
+        if isinstance(dtype, T.ArrayType):
+            return F.transform(value, lambda v: exact(v, dtype.elementType))
+        if isinstance(dtype, T.MapType):
+            return F.transform(F.map_entries(value), lambda e: F.struct(exact(e["key"], dtype.keyType).alias("k"),
+                                                                        exact(e["value"], dtype.valueType).alias("v")))
+        if isinstance(dtype, T.StructType):
+            return F.when(value.isNotNull(), F.struct(*[exact(value[f.name], f.dataType).alias(f.name) for f in dtype]))
+        return value.cast("string")
+
+    row = F.struct(*[exact(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema])
+    return F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
+
+
 def dedup_source_stream(spark: SparkSession, source_path: str, out: str, checkpoint: str,
                         max_files_per_trigger: int = FILES_AT_ONCE) -> DataFrame:
     """Stream warehouse rows to ``out`` with exact repeats dropped, however late the copy comes.
@@ -58,17 +89,10 @@ def dedup_source_stream(spark: SparkSession, source_path: str, out: str, checkpo
     What must be remembered of each row is a SHA-256 of it, in a state store on disk.
     """
     schema = spark.read.parquet(source_path).schema
-    digest = F.sha2(F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}), 256)
-    stream = file_stream(spark, source_path, schema, max_files_per_trigger).withColumn("__row", digest) \
+    stream = file_stream(spark, source_path, schema, max_files_per_trigger).withColumn("__row", row_digest(schema)) \
         .dropDuplicates(["__row"]).drop("__row")
-    provider, on_disk = "spark.sql.streaming.stateStore.providerClass", \
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, on_disk)
-    try:
-        _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    finally:
-        spark.conf.set(provider, before)
+    with state_on_disk(spark):
+        run_available(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.schema(schema).parquet(out)
 
 
@@ -84,7 +108,7 @@ def late_write_counts(spark: SparkSession, target_path: str, out: str, checkpoin
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch.sparkSession, out, batch, ["sale_day", "storeid"], ["sale_day"])
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return spark.read.parquet(out).select("storeid", F.col("sale_day").cast("date").alias("sale_day"),
                                           "writes", "late_writes", "max_load_ts")
 
@@ -110,7 +134,7 @@ def _staged_day_recompute(spark: SparkSession, folder: str, target_path: str, wo
         if days:
             rows = every.where(F.col("sale_day").isin(days)).drop("batch_id")
             replace_partitions(recompute(session, rows, days), result, DAY, days)
-    _run(stream.writeStream.foreachBatch(on_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(on_batch), checkpoint)
     nothing = spark.createDataFrame([], schema)
     arrived = read_report(spark, staged, schema)
     have = set() if arrived is None else {r.sale_day for r in arrived.select("sale_day").distinct().collect()}
