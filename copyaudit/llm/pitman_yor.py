@@ -16,7 +16,7 @@ are dealt into parts by context, those of hot contexts by both words, and each
 word has a home that keeps its count and seats it without context. Blocks,
 parts and homes send each other packed arrays; answers keep the order of the
 question. A pair seen once has one table whatever the sweep, so that only
-repeated pairs are seated. Words go by their 64-bit hash.
+repeated pairs are seated. Words go by a 48-bit hash.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ from copyaudit.llm.stored import stored
 
 #: Stands for the end of a document, and for what is before one; no word has white space in it.
 END = b"\n"
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 10_000_000
 PART_TOKENS = 4_000_000
+HASH_BYTES = 6
 SWEEPS, KEPT = 4, 2
 WORD_STRENGTH = 10.0
 CONTEXT_STRENGTH, CONTEXT_DISCOUNT = 5.0, 0.5
@@ -98,12 +99,26 @@ class WordRestaurant:
         return (customers - self.discount * tables + self._pull(self.opened)) / (WORD_STRENGTH + self.total)
 
 
+def hash_of(word: bytes) -> int:
+    """The number by which a word goes, of ``HASH_BYTES`` bytes."""
+    return xxhash.xxh64_intdigest(word) >> 64 - 8 * HASH_BYTES
+
+
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """An array as compressed bytes. Unsigned 64-bit numbers are hashes of words, whose upper bytes are empty."""
+    values = np.ascontiguousarray(values)
+    if values.dtype == np.uint64:
+        values = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+    return zstandard.compress(values.tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), kind)
+    raw = zstandard.decompress(packed)
+    if kind is not np.uint64:
+        return np.frombuffer(raw, kind)
+    wide = np.zeros((len(raw) // HASH_BYTES, 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view(np.uint64).ravel()
 
 
 def _join(packed: pd.Series, kind: type) -> np.ndarray:
@@ -127,7 +142,7 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ids, learns, sizes, codes, number, held = [], [], [], [], {}, 0
 
     def block() -> pd.DataFrame:
-        words = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64)
+        words = np.array([hash_of(w) for w in number], np.uint64)
         order = np.argsort(words)
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
