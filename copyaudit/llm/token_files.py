@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 PARTS = "part long, documents long, tokens long, width int"
 KINDS = ("tokens", "offsets", "ids")
 TEXTS_AT_ONCE = 500
+UNITS_JOINED = 2000
 #: ASCII marks but the apostrophe, with which contractions begin.
 PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Stands for a null document id in the ``.ids`` files.
@@ -88,13 +89,30 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-        self.units = Recent(self._whole, cached_words)
+        # Every character of an entry stands for one byte.
+        self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self.units = Recent(self._encode_units, cached_words)
         self.words = Recent(self._join_units, cached_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_units(self, units: list[str]) -> list[bytes]:
+        """Encode units; those that begin with a space are joined to long texts, which takes half the time."""
+        ids = dict.fromkeys(units, b"")
+        apart = [u for u in units if not u.startswith(" ") or u[1:2].isspace() or len(u) < 2]
+        ids.update(zip(apart, self._whole(apart)))
+        joined = [u for u in units if u.startswith(" ") and len(u) > 1 and not u[1].isspace()]
+        for at in range(0, len(joined), UNITS_JOINED):
+            some = joined[at:at + UNITS_JOINED]
+            found = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in some])
+            cuts = (np.searchsorted(np.cumsum(self.sizes[found]), ends) + 1) * self.dtype.itemsize
+            raw = found.tobytes()
+            ids.update(zip(some, [raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]))
+        return list(ids.values())
+
     def _join_units(self, words: list[str]) -> list[bytes | None]:
         cut = [(" " + w,) if w.isalpha() else units_of(w) for w in words]
         ids = self.units.holding(set(chain.from_iterable(cut)))
@@ -189,4 +207,5 @@ def read_token_files(spark: SparkSession, parts: DataFrame, folder: str) -> Data
                         "ids_crc32": [zlib.crc32(tokens[a:b].astype("<u4").tobytes())
                                       for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]})
 
-    return based.repartition(F.col("part")).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # An explicit number, as Spark would merge these few small rows into one task, which would read all files.
+    return based.repartition(max(1, parts.count()), "part").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
