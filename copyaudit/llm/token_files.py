@@ -28,9 +28,7 @@ from pyspark.sql import functions as F
 PARTS = "part long, documents long, tokens long, width int"
 KINDS = ("tokens", "offsets", "ids")
 TEXTS_AT_ONCE = 500
-UNITS_JOINED = 2000
-#: ASCII marks but the apostrophe, with which contractions begin.
-PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+WORDS_JOINED = 2000
 #: Stands for a null document id in the ``.ids`` files.
 NO_ID = np.iinfo(np.int64).min
 
@@ -59,23 +57,6 @@ class Recent:
         return self.values
 
 
-def units_of(word: str) -> list[str]:
-    """Cut a word, with the space before it, at line ends and between letters and punctuation, where the split
-    pattern of a byte-level vocabulary cuts too. What begins with white space belongs to a longer gap and has no units."""
-    if not word or word[0].isspace():
-        return []
-    lines = word.split("\n")
-    if len(lines) > 1 and not all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
-        return [" " + word]
-    units = []
-    for before, line in zip([" ", *[""] * len(lines)], lines):
-        letters = line.rstrip(PUNCTUATION)
-        units += [before + letters, line[len(letters):]] if letters.isalpha() and letters != line else [before + line]
-        units.append("\n")
-    del units[-1]
-    return units
-
-
 class TextEncoder:
     """Encodes whole texts, each space-separated word only once while it stays in a bounded cache.
 
@@ -84,41 +65,34 @@ class TextEncoder:
     the ids of the text. Texts with longer gaps are encoded in one piece.
     """
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, cached_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         # Every character of an entry stands for one byte.
         self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
-        self.units = Recent(self._encode_units, cached_words)
-        self.words = Recent(self._join_units, cached_words)
+        self.words = Recent(self._encode_words, cached_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        """Encode units; those that begin with a space are joined to long texts, which takes half the time."""
-        ids = dict.fromkeys(units, b"")
-        apart = [u for u in units if not u.startswith(" ") or u[1:2].isspace() or len(u) < 2]
-        ids.update(zip(apart, self._whole(apart)))
-        joined = [u for u in units if u.startswith(" ") and len(u) > 1 and not u[1].isspace()]
-        for at in range(0, len(joined), UNITS_JOINED):
-            some = joined[at:at + UNITS_JOINED]
-            found = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in some])
-            cuts = (np.searchsorted(np.cumsum(self.sizes[found]), ends) + 1) * self.dtype.itemsize
+    def _encode_words(self, words: list[str]) -> list[bytes | None]:
+        """Encode words with a space before each, many in one text. None for what begins with white space or is empty:
+        it belongs to a longer gap."""
+        ids: dict[str, bytes | None] = dict.fromkeys(words)
+        plain = [w for w in words if w and not w[0].isspace()]
+        for at in range(0, len(plain), WORDS_JOINED):
+            some = plain[at:at + WORDS_JOINED]
+            text = " " + " ".join(some)
+            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.cumsum([len(w) + 1 for w in (some if text.isascii() else map(str.encode, some))])
+            cuts = ((np.searchsorted(np.cumsum(self.sizes[found]), ends) + 1) * self.dtype.itemsize).tolist()
             raw = found.tobytes()
-            ids.update(zip(some, [raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]))
+            ids.update(zip(some, [raw[a:b] for a, b in zip([0, *cuts], cuts)]))
         return list(ids.values())
 
-    def _join_units(self, words: list[str]) -> list[bytes | None]:
-        cut = [(" " + w,) if w.isalpha() else units_of(w) for w in words]
-        ids = self.units.holding(set(chain.from_iterable(cut)))
-        return [ids[units[0]] if len(units) == 1 else b"".join(map(ids.__getitem__, units)) if units else None
-                for units in cut]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as raw integers of ``dtype``."""
         split = [t.split(" ") for t in texts]
