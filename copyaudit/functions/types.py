@@ -91,3 +91,15 @@ def dedupe(names: Sequence[str]) -> list[str]:
             seen.add(n.lower())
             out.append(n)
     return out
+
+
+def leaves_as_text(value: Column, dtype: T.DataType) -> Column:
+    """A value whose simple parts are text in full precision, as JSON alone would cut times to milliseconds."""
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda v: leaves_as_text(v, dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        return F.transform(F.map_entries(value), lambda e: F.struct(
+            leaves_as_text(e["key"], dtype.keyType).alias("key"), leaves_as_text(e["value"], dtype.valueType).alias("value")))
+    if isinstance(dtype, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[leaves_as_text(value[f.name], f.dataType).alias(f.name) for f in dtype]))
+    return value.cast("string")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from copyaudit.functions.normalize import DEFAULT_POLICY, Policy, comparable, normalize
-from copyaudit.functions.types import col, common_type, dedupe, field_map, same_family, type_family
+from copyaudit.functions.types import col, common_type, dedupe, field_map, leaves_as_text, same_family, type_family
 
 SUMMARY_COLUMNS = ["source_rows", "target_rows", "missing_keys", "extra_keys", "duplicate_keys",
                    "matched_pairs", "changed_pairs", "same_pairs", "skipped_columns", "count_ok", "passed"]
@@ -321,8 +321,10 @@ class Comparison:
 
     def _as_text(self, j: int) -> Column:
         """A compared value as text that differs wherever the value does."""
-        nested = isinstance(self._s.schema[f"__v{j}"].dataType, (T.ArrayType, T.StructType, T.MapType))
-        return F.to_json(F.struct(f"__v{j}")) if nested else F.col(f"__v{j}").cast("string")
+        dtype = self._s.schema[f"__v{j}"].dataType
+        text = leaves_as_text(F.col(f"__v{j}"), dtype)
+        return F.to_json(F.struct(text), {"ignoreNullFields": "false"}) if isinstance(
+            dtype, (T.ArrayType, T.StructType, T.MapType)) else text
 
     def sampled(self, share: float, seed: int) -> Comparison:
         """The same comparison limited to matched keys drawn by hash, each with chance ``share`` times its pairs."""

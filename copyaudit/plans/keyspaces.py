@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,12 @@ from pyspark.sql import functions as F
 
 from copyaudit.operators.comparison import Comparison
 from copyaudit.plans.cases import case_comparison, case_keyspaces
-from copyaudit.plans.suite import CASES_TABLE, COUNT_COLUMNS, SUITE_SCHEMA, load_cases, prepare_catalog
+from copyaudit.plans.suite import CASES_AT_ONCE, CASES_TABLE, SUITE_SCHEMA, load_cases, prepare_catalog
+from copyaudit.sources.sinks import kept
 from copyaudit.sources.tables import read_parquet_table
 
+log = logging.getLogger(__name__)
+
 KeyspaceReader = Callable[[SparkSession, str, str], DataFrame]
 
 
@@ -23,7 +28,8 @@ def reconcile_keyspaces(spark: SparkSession, folder: str, day: str | _dt.date, r
 
     ``read`` loads a table by keyspace and name, for example through the
     serving store's connector. All cases are validated before any runs. A
-    keyspace or table that cannot be read makes the case invalid there only.
+    keyspace or table that cannot be read makes the case invalid there only, and
+    one that fails while it runs has a row without counts.
     """
     prepare_catalog(spark, folder)
     keyspaces = case_keyspaces(read_parquet_table(spark, folder, CASES_TABLE))
@@ -36,10 +42,17 @@ def reconcile_keyspaces(spark: SparkSession, folder: str, day: str | _dt.date, r
                 plan = None
             plans.append((keyspace, case.case_name, plan))
     columns = [c for c in SUITE_SCHEMA.fields if c.name not in ("case_name", "valid", "error")]
-    invalid = {name: F.lit(False) if name in ("count_ok", "passed") else F.lit(None) for name in (c.name for c in columns)}
-    one_row = spark.range(1)
-    rows = [(one_row.select(*[invalid[c.name].cast(c.dataType).alias(c.name) for c in columns]) if plan is None
-             else plan.summary().select(*COUNT_COLUMNS, "skipped_columns", "count_ok", "passed"))
-            .select(F.lit(keyspace).alias("keyspace"), F.lit(name).alias("case_name"),
-                    F.lit(plan is not None).alias("valid"), "*") for keyspace, name, plan in plans]
-    return reduce(DataFrame.unionByName, rows)
+    nothing = [F.lit(False if c.name in ("count_ok", "passed") else None).cast(c.dataType).alias(c.name) for c in columns]
+
+    def run(plan: tuple[str, str, Comparison | None]) -> DataFrame:
+        keyspace, name, comparison = plan
+        labels = [F.lit(keyspace).alias("keyspace"), F.lit(name).alias("case_name"), F.lit(comparison is not None).alias("valid")]
+        if comparison is not None:
+            try:
+                return kept(comparison.summary().select(*labels, *[c.name for c in columns]), "keyspace-verdicts")
+            except Exception as exc:  # a case that fails while it runs stops no other
+                log.warning("case %s failed against %s: %s", name, keyspace, exc)
+        return spark.range(1).select(*labels, *nothing)
+
+    with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, plans))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from copyaudit.plans.receipts import KEYS, source_table, target_table
 from copyaudit.plans.span import DAY, span_comparison
 from copyaudit.plans.state import source_latest_per_key
-from copyaudit.sources.sinks import read_report, replace_partitions
+from copyaudit.sources.sinks import read_report, replace_partitions, write_report
 from copyaudit.sources.storage import job_folder
 from copyaudit.sources.tables import read_parquet_table
 
@@ -71,6 +71,7 @@ def record_open_lines(spark: SparkSession, folder: str, store: str, runs: list[_
     is_open = F.filter(mornings, lambda day: _is_open(day))
     open_lines = loaded.join(written, LINE, "left").select(*LINE, F.explode(is_open).alias("run_day"))
     replace_partitions(open_lines, store, "run_day", runs)
+    write_report(spark.createDataFrame([(d,) for d in runs], "run_day date"), f"{store}_runs", mode="append")
 
 
 def _is_open(day: Column) -> Column:
@@ -83,14 +84,17 @@ def missing_line_ledger(spark: SparkSession, folder: str, store: str | None = No
     """When each line that the serving store lacked was first reported, for how many runs, and when it was resolved.
 
     The ledger is what the stored runs say, each kept as its own partition, so
-    runs may come one by one, together, or again. By default all daily runs
+    runs may come one by one, together, or again. A line is resolved by the first
+    stored run that no longer finds it open, and still open if there is none. By default all daily runs
     from 2 August to 6 September 2016 are recorded.
     """
     store = store or job_folder(spark, "missing_lines", folder)
     record_open_lines(spark, folder, store, runs or [
         FIRST_RUN + _dt.timedelta(days=i) for i in range((LAST_RUN - FIRST_RUN).days + 1)])
     stored = read_report(spark, store, "storeid int, receipt_no bigint, line_no int, run_day date")
-    next_run = F.date_add(F.max("run_day"), 1)
-    return stored.groupBy(*LINE).agg(
-        F.min("run_day").alias("first_run"), F.count(F.lit(1)).alias("runs_open"),
-        F.when(next_run <= F.lit(LAST_RUN), next_run).alias("resolved_run"))
+    # One date per run, also of runs that found nothing.
+    done = sorted({r.run_day for r in read_report(spark, f"{store}_runs", "run_day date").collect()})
+    later = F.filter(F.array(*[F.lit(d) for d in done]), lambda day: day > F.col("last_run"))
+    return stored.groupBy(*LINE).agg(F.min("run_day").alias("first_run"), F.count(F.lit(1)).alias("runs_open"),
+                                     F.max("run_day").alias("last_run")).select(
+        *LINE, "first_run", "runs_open", F.array_min(later).alias("resolved_run"))

@@ -28,7 +28,7 @@ from copyaudit.functions.types import col
 from copyaudit.operators.comparison import Comparison
 from copyaudit.plans.cases import Case, TargetReader, case_comparison, case_sides, catalog_target, collect_cases, \
     column_roles, for_day, parse_cases
-from copyaudit.sources.sinks import merge_by_key, read_report, replace_partition
+from copyaudit.sources.sinks import kept, merge_by_key, read_report, replace_partition
 from copyaudit.sources.storage import job_folder
 from copyaudit.plans.receipts import RUN_DAY
 from copyaudit.sources.tables import as_date, read_parquet_table, register_tables
@@ -70,10 +70,10 @@ def compared_fields(spark: SparkSession, folder: str, day: str | _dt.date = RUN_
     return column_roles(spark, load_cases(spark, folder, day))
 
 
-def _invalid_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows for cases that cannot run: NULL counts, not passed."""
+def _rows_without_counts(spark: SparkSession, rows: list[tuple], valid: bool = False) -> DataFrame:
+    """Rows for cases that cannot run, or failed although ``valid``: NULL counts, not passed."""
     schema = T.StructType([T.StructField("run_day", T.DateType())] + SUITE_SCHEMA.fields)
-    data = [(d, name, False, *([None] * len(COUNT_COLUMNS)), None, False, False, err) for d, name, err in rows]
+    data = [(d, name, valid, *([None] * len(COUNT_COLUMNS)), None, False, False, err) for d, name, err in rows]
     return spark.createDataFrame(data, schema)
 
 
@@ -104,6 +104,7 @@ def suite_summaries(spark: SparkSession, folder: str, days: Sequence[str | _dt.d
 
     All cases are parsed and validated before any comparison is planned;
     a case that cannot run yields a row with ``valid`` false and the reason.
+    Cases run side by side, each as a job of its own, when this is called.
     """
     prepare_catalog(spark, folder)
     run_days = sorted({as_date(d) for d in days})
@@ -119,9 +120,19 @@ def suite_summaries(spark: SparkSession, folder: str, days: Sequence[str | _dt.d
             continue
         planned.append((name, cmp))
     days_frame = spark.createDataFrame([(d,) for d in run_days], f"{RUN_DAY_KEY} date")
-    frames = [_tagged(cmp.summary([RUN_DAY_KEY], groups=days_frame), name) for name, cmp in planned]
+
+    def run(plan: tuple[str, Comparison]) -> DataFrame:
+        name, cmp = plan
+        try:
+            return kept(_tagged(cmp.summary([RUN_DAY_KEY], groups=days_frame), name), "verdicts")
+        except Exception as exc:  # nor must one that fails while it runs
+            log.warning("case %s failed: %s", name, exc)
+            return _rows_without_counts(spark, [(d, name, str(exc)) for d in run_days], valid=True)
+
+    with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+        frames = list(pool.map(run, planned))
     if invalid:
-        frames.append(_invalid_rows(spark, invalid))
+        frames.append(_rows_without_counts(spark, invalid))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -180,7 +191,7 @@ def run_daily_suite(spark: SparkSession, folder: str, day: str | _dt.date, store
         plan = plans[name]
         try:
             if isinstance(plan, str):
-                invalid = _invalid_rows(spark, [(d, name, plan)]).drop("run_day", "case_name")
+                invalid = _rows_without_counts(spark, [(d, name, plan)]).drop("run_day", "case_name")
                 replace_partition(invalid, f"{store}/summary", run_day=d, case_name=name)
             else:
                 _run_case(store, d, name, plan)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from copyaudit.functions.types import leaves_as_text
 from copyaudit.plans.receipts import KEYS, source_table
 from copyaudit.plans.span import DAY, span_comparison, store_day_counts
 from copyaudit.sources.sinks import merge_by_key, read_report, replace_partitions, write_report
@@ -68,17 +69,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def row_digest(schema: T.StructType) -> Column:
     """A SHA-256 that differs wherever two rows differ, also in microseconds and between NULL and text."""
-    def exact(value: Column, dtype: T.DataType) -> Column:
-        if isinstance(dtype, T.ArrayType):
-            return F.transform(value, lambda v: exact(v, dtype.elementType))
-        if isinstance(dtype, T.MapType):
-            return F.transform(F.map_entries(value), lambda e: F.struct(exact(e["key"], dtype.keyType).alias("k"),
-                                                                        exact(e["value"], dtype.valueType).alias("v")))
-        if isinstance(dtype, T.StructType):
-            return F.when(value.isNotNull(), F.struct(*[exact(value[f.name], f.dataType).alias(f.name) for f in dtype]))
-        return value.cast("string")
-
-    row = F.struct(*[exact(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema])
+    row = F.struct(*[leaves_as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema])
     return F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
 
 

@@ -25,3 +25,14 @@ def test_ledger_does_not_depend_on_how_runs_come(spark, sf0001, tmp_path):
         ledger = losses.missing_line_ledger(spark, sf0001, str(tmp_path / "ledger"), part)
     want = losses.missing_line_ledger(spark, sf0001)
     assert sorted(map(tuple, ledger.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_lines_stay_open_until_a_run_finds_them_written(spark, sf0001, tmp_path):
+    runs = [losses.FIRST_RUN + dt.timedelta(days=i) for i in range(20)]
+    so_far = {r[:3]: r for r in losses.missing_line_ledger(spark, sf0001, str(tmp_path / "ledger"), runs).collect()}
+    in_the_end = losses.missing_line_ledger(spark, sf0001).collect()
+    for line in in_the_end:
+        if line.first_run <= runs[-1]:
+            known = line.resolved_run if line.resolved_run and line.resolved_run <= runs[-1] else None
+            assert so_far[line[:3]].resolved_run == known
+    assert any(r.resolved_run is None for r in so_far.values())
