@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from copyaudit.llm.stored import stored
+
 UNDETERMINED = "und"
 
 # Every dictionary ends with this marker and every block starts with it. The block then always has
@@ -32,30 +34,46 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     dictionaries: tuple[bytes, ...]
+    min_margin: float = 0.0
+    """The margin from which on a prediction counts as reliable."""
+
+
+def pieces_of(text: Column, characters: int, pieces: int = 4) -> Column:
+    """At most ``characters`` characters of a text, in equal pieces from its start to its end."""
+    size = characters // pieces
+    starts = [F.floor((F.length(text) - size) * i / (pieces - 1)).cast("int") + 1 for i in range(pieces)]
+    return F.when(F.length(text) <= characters, text).otherwise(
+        F.concat_ws(" ", *[F.substring(text, start, F.lit(size)) for start in starts]))
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id",
-                    documents: int = 64, characters: int = 2000) -> LanguageModel:
+                    documents: int = 64, characters: int = 2000, sure: float = 0.998) -> LanguageModel:
     """Build a dictionary per language from a bounded sample of labelled texts.
 
     ``documents`` texts per language, picked by a hash of column ``order``,
-    give at most ``characters`` characters each; these two bound what the
-    driver receives. Rows without text or language teach nothing.
+    give at most ``characters`` characters each, taken from all over the text;
+    these two bound what the driver receives. Four times as many others, whole
+    texts, set the margin: the share ``sure`` of those predicted right has a
+    wider one. Rows without text or language teach nothing, and repeated texts
+    count once in a dictionary.
     """
     usable = labelled.select(F.col(order).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")) \
         .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     ranked = usable.select("id", "lang").withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
-    chosen = ranked.where(F.col("rank") <= documents).select("id", "lang")
-    texts = usable.join(F.broadcast(chosen), ["id", "lang"]).select(
-        "lang", F.substring("text", 1, characters).alias("text")).distinct()
+    chosen = F.broadcast(ranked.where(F.col("rank") <= 5 * documents).groupBy("id", "lang").agg(F.min("rank").alias("rank")))
+    known = stored(usable.join(chosen, ["id", "lang"]), "language-samples")
+    texts = known.where(F.col("rank") <= documents).select("lang", pieces_of(F.col("text"), characters).alias("text")).distinct()
     sample: dict[str, list[str]] = {}
     for row in texts.collect():
         sample.setdefault(row.lang, []).append(row.text)
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sample, key=lambda name: (-counts[name], name))
-    return LanguageModel(tuple(languages), tuple(
+    model = LanguageModel(tuple(languages), tuple(
         " ".join(t.lower() for t in sorted(sample[name])).encode("utf-8", "replace") + MARKER for name in languages))
+    tried = known.where(F.col("rank") > documents).select("lang", predict_language(model, F.col("text")).alias("found"))
+    margin = tried.where("found.lang_pred = lang").agg(F.percentile("found.margin", F.lit(1 - sure))).first()[0]
+    return replace(model, min_margin=margin or 0.0)
 
 
 def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
@@ -76,13 +94,13 @@ def compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) ->
     return [sum(len(c.compress(b)) for b in blocks) for c in compressors]
 
 
-def predict_language(model: LanguageModel, text: Column, min_margin: float = 0.001) -> Column:
+def predict_language(model: LanguageModel, text: Column) -> Column:
     """A struct (lang_pred, score, margin, reliable) for each text.
 
     ``score`` is the weight of the winner when a dictionary's weight halves
     with each bit more that it needs. ``margin`` is the gap to the runner-up
-    as a share of the runner-up's size; below ``min_margin`` the prediction is
-    not reliable. Equal sizes go to the language with more labelled texts.
+    as a share of the runner-up's size; below the model's ``min_margin``, and
+    without any, the prediction is not reliable. Equal sizes go to the language with more labelled texts.
     A null text, a text without a letter and any text under an empty model are
     ``und`` with score 0.
     """
@@ -98,7 +116,7 @@ def predict_language(model: LanguageModel, text: Column, min_margin: float = 0.0
             best, *rest = sorted(sizes)
             margin = (rest[0] - best) / rest[0] if rest else 1.0
             score = 1 / sum(math.pow(2.0, -8.0 * min(size - best, 100)) for size in sizes)
-            return model.languages[sizes.index(best)], score, margin, margin >= min_margin
+            return model.languages[sizes.index(best)], score, margin, margin > 0 and margin >= model.min_margin
 
         for batch in batches:
             yield pd.DataFrame([one(v) for v in batch], columns=["lang_pred", "score", "margin", "reliable"])

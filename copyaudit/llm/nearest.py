@@ -1,10 +1,11 @@
 """Exact top-k search by inner product with vector approximations.
 
-Vectors are packed into blocks. Beside the exact integers a block keeps one
-small cell number for each component; a cell's edges bound the component. For
-a block of queries, all cells are scanned first, which gives an upper and a
-lower bound of every score. Exact vectors are then read in the order of their
-upper bounds until no unread one can still reach the k-th best score.
+The approximation of a vector has one byte for each component: the number of
+the cell that the component falls into. These small numbers, packed into
+blocks, are a table of their own. A query scans all of it, which gives a lower
+and an upper bound of every score. Only vectors whose upper bound reaches the
+k-th best lower bound can be among the best k; of these alone the exact
+vectors are then read.
 """
 
 from __future__ import annotations
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 
 from copyaudit.llm.stored import stored
 
-CELLS = 32
+CELLS = 256
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 256
-READ_AT_ONCE = 64
 
 
 def scaled_integers(vector: Column, scale: int = 64) -> Column:
@@ -31,21 +31,23 @@ def scaled_integers(vector: Column, scale: int = 64) -> Column:
     return F.when((F.size(vector) > 0) & ~unusable, F.transform(as_double, lambda x: F.floor(x * scale)))
 
 
-def _pack(size: int):
-    """Turn rows (id, vector) into rows of up to ``size`` vectors as raw 64-bit integers."""
+def _blocks_of_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn rows (row, id, vector) into blocks of row numbers, ids and quantised vectors."""
+    for batch in batches:
+        for at in range(0, len(batch), VECTOR_BLOCK):
+            rows = batch.iloc[at:at + VECTOR_BLOCK]
+            cells = Cells(_matrix(rows["vector"]))
+            yield pd.DataFrame({name: [np.ascontiguousarray(values, kind).tobytes()] for name, values, kind in (
+                ("rows", rows["row"], "<i8"), ("ids", rows["id"], "<i8"), ("cells", cells.cell, "u1"),
+                ("low", cells.low, "<i8"), ("step", cells.step, "<i8"))})
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), size):
-                rows = batch.iloc[at:at + size]
-                width = max(map(len, rows["vector"]))
-                exact = np.zeros((len(rows), width), dtype="<i8")
-                for row, vector in zip(exact, rows["vector"]):
-                    row[:len(vector)] = vector
-                yield pd.DataFrame({"ids": [rows["id"].to_numpy(dtype="<i8").tobytes()],
-                                    "exact": [exact.tobytes()], "width": [width]})
 
-    return pack
+def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
+    """Vectors as rows, short ones filled up with zeros."""
+    exact = np.zeros((len(vectors), max([width, *map(len, vectors)])), np.int64)
+    for row, vector in zip(exact, vectors):
+        row[:len(vector)] = vector
+    return exact
 
 
 class Cells:
@@ -57,6 +59,13 @@ class Cells:
         self.low = low
         self.cell = ((exact - low) // self.step).astype(np.uint8)
 
+    @classmethod
+    def stored(cls, cells: bytes, low: bytes, step: bytes) -> Cells:
+        own = cls.__new__(cls)
+        own.low, own.step = np.frombuffer(low, "<i8"), np.frombuffer(step, "<i8")
+        own.cell = np.frombuffer(cells, np.uint8).reshape(-1, len(own.low))
+        return own
+
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds of every query's inner product with every vector."""
         half = (self.step - 1) / 2
@@ -65,59 +74,59 @@ class Cells:
         return middle - reach, middle + reach
 
 
-def best_of_block(query: np.ndarray, own_id: int, ids: np.ndarray, exact: np.ndarray, lower: np.ndarray,
-                  upper: np.ndarray, k: int, scores: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge a block into a query's best ``k`` (scores, ids) so far, reading as few exact vectors as the bounds allow."""
-    floor = scores[-1] if len(scores) == k else -np.inf
-    if len(lower) > k + 1:  # one of them may be the query itself
-        floor = max(floor, np.partition(lower, -k - 1)[-k - 1])
-    likely = np.nonzero((upper >= floor) & (ids != own_id))[0]
-    likely = likely[np.argsort(-upper[likely], kind="stable")]
-    at = 0
-    while at < len(likely) and (len(scores) < k or upper[likely[at]] >= scores[-1]):
-        read = likely[at:at + READ_AT_ONCE]
-        scores, found = np.concatenate([scores, exact[read] @ query]), np.concatenate([found, ids[read]])
-        order = np.lexsort((found, -scores))[:k]
-        scores, found, at = scores[order], found[order], at + READ_AT_ONCE
-    return scores, found
+class Candidates:
+    """Vectors that can still be among a query's best ``k``, as blocks of cells are scanned one after another."""
+
+    def __init__(self, k: int):
+        self.k = k
+        self.lower, self.upper, self.rows = np.empty(0), np.empty(0), np.empty(0, np.int64)
+
+    def add(self, lower: np.ndarray, upper: np.ndarray, rows: np.ndarray) -> None:
+        lower, upper, rows = (np.concatenate(both) for both in (
+            (self.lower, lower), (self.upper, upper), (self.rows, rows)))
+        sure = np.partition(lower, -self.k)[-self.k] if len(lower) >= self.k else -np.inf
+        likely = upper >= sure
+        self.lower, self.upper, self.rows = lower[likely], upper[likely], rows[likely]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Each query's ``k`` highest integer inner products: query_id, rank (from 1), vec_id, score.
 
     Both tables have ``id`` and ``vector`` (an array of integers). Ties go to
-    the smaller id. A query is never its own result; rows with a null vector
-    or id take no part. Where lengths differ, missing components count as
-    zero. With fewer than ``k`` other vectors, all come back.
+    the smaller id. Vectors with a query's own id are not among its results;
+    rows with a null vector or id take no part. Where lengths differ, missing
+    components count as zero. With fewer than ``k`` other vectors, all come
+    back. Ids may repeat: each query row has a ranking of its own, and each
+    vector row a place in it.
     """
-    usable = "id IS NOT NULL AND vector IS NOT NULL"
-    schema = "ids binary, exact binary, width int"
-    blocks = stored(vectors.where(usable).repartition("id").mapInPandas(_pack(VECTOR_BLOCK), schema), "vector-blocks")
-    asked = stored(queries.where(usable).repartition("id").mapInPandas(_pack(QUERY_BLOCK), schema), "query-blocks")
+    exact, asked = (stored(df.where("id IS NOT NULL AND vector IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("row"), F.col("id").cast("long").alias("id"), F.col("vector").cast(
+            "array<long>").alias("vector")), name) for df, name in ((vectors, "exact-vectors"), (queries, "queries")))
+    cells = stored(exact.mapInPandas(_blocks_of_cells, "rows binary, ids binary, cells binary, low binary, step binary"), "cells")
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = asked.select(F.col("ids").alias("query_ids"), F.col("exact").alias("query_exact"),
-                         F.col("width").alias("query_width")).repartition(tasks).crossJoin(blocks)
+    block = F.floor(F.row_number().over(Window.partitionBy("part").orderBy("row")) / QUERY_BLOCK)
+    questions = asked.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(tasks))).withColumn("block", block).groupBy(
+        "part", "block").agg(F.collect_list(F.struct("row", "id", "vector")).alias("queries"))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[bytes, list[tuple[np.ndarray, np.ndarray]]] = {}
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, Candidates] = {}
         for batch in batches:
-            for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, "<i8")
-                exact = np.frombuffer(row.exact, "<i8").reshape(len(ids), row.width)
-                asked_ids = np.frombuffer(row.query_ids, "<i8")
-                wanted = np.zeros((len(asked_ids), row.width), np.int64)
-                given = np.frombuffer(row.query_exact, "<i8").reshape(len(asked_ids), row.query_width)
-                wanted[:, :row.query_width] = given[:, :row.width]
-                lower, upper = Cells(exact).bounds(wanted.astype(float))
-                none = (np.empty(0, np.int64), np.empty(0, np.int64))
-                so_far = best.get(row.query_ids, [none] * len(asked_ids))
-                best[row.query_ids] = [best_of_block(q, own, ids, exact, low, high, k, *state) for q, own, low, high, state
-                                       in zip(wanted, asked_ids, lower, upper, so_far)]
-        for query_ids, states in best.items():
-            for query, (scores, found) in zip(np.frombuffer(query_ids, "<i8"), states):
-                yield pd.DataFrame({"query_id": query, "vec_id": found, "score": scores})
-
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return pairs.mapInPandas(search, "query_id long, vec_id long, score long") \
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+            for pair in batch.itertuples():
+                approximate = Cells.stored(pair.cells, pair.low, pair.step)
+                width, rows, ids = len(approximate.low), np.frombuffer(pair.rows, "<i8"), np.frombuffer(pair.ids, "<i8")
+                wanted = _matrix(pd.Series([q["vector"] for q in pair.queries]), width)[:, :width]
+                for query, low, high in zip(pair.queries, *approximate.bounds(wanted.astype(float))):
+                    other = ids != query["id"]
+                    found.setdefault(query["row"], Candidates(k)).add(low[other], high[other], rows[other])
+        for query, candidates in found.items():
+            yield pd.DataFrame({"query": query, "row": candidates.rows})
+
+    likely = questions.crossJoin(cells).mapInPandas(scan, "query long, row long")
+    score = F.aggregate(F.zip_with("wanted", "vector", lambda a, b: F.coalesce(a * b, F.lit(0))), F.lit(0).cast("long"),
+                        lambda total, product: total + product)
+    scored = likely.join(exact, "row").join(asked.select(F.col("row").alias("query"), F.col("id").alias("query_id"),
+                                                         F.col("vector").alias("wanted")), "query") \
+        .select("query", "query_id", "row", F.col("id").alias("vec_id"), score.alias("score"))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

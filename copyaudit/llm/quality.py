@@ -180,7 +180,8 @@ def _examples(rows: DataFrame) -> Examples:
 def learn_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000) -> QualityModel | None:
     """Learn from documents (doc_id, text, source, lang) and labels (doc_id, quality, toxic).
 
-    A label with a null teaches nothing.
+    A label with a null teaches nothing. Repeated rows teach as often as they
+    stand there, and other columns are not read, whatever their names.
     ``labelled`` and ``unlabelled`` bound the documents learnt from, picked by
     a hash of the id. None if the labels do not show both good and bad.
     """
@@ -191,7 +192,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unla
         .select("doc_id", F.lit(None).cast("double").alias("good"), F.lit(None).cast("double").alias("toxic"))
     few = marked.orderBy(shuffled, "doc_id").limit(labelled).unionByName(
         others.orderBy(shuffled, "doc_id").limit(unlabelled))
-    seen = _examples(docs.join(F.broadcast(few), "doc_id").select(
+    seen = _examples(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(few), "doc_id").select(
         F.col("doc_id").alias("id"), "text", "source", "lang", "good", "toxic"))
     has_label = ~np.isnan(seen.good)
     known = seen.pick(np.nonzero(has_label)[0])

@@ -30,3 +30,24 @@ def test_without_labels_everything_is_undetermined(spark):
     model = learn_languages(docs)
     assert model.languages == ()
     assert docs.select(predict_language(model, F.col("text"))["lang_pred"]).first()[0] == "und"
+
+
+def test_a_shared_opening_teaches_nothing_wrong(spark):
+    opening = "terms of use apply to this text in every country and language " * 60
+    bodies = {"en": "the house and the garden were there when they came with what was left ",
+              "de": "das haus und der garten waren schon da als sie mit dem rest kamen "}
+    rows = [(i, opening + bodies[lang] * (40 + i % 7), lang) for i in range(40) for lang in bodies]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(lang, body) for lang, body in bodies.items()], "lang string, text string")
+    assert texts.select((predict_language(model, F.col("text"))["lang_pred"] == F.col("lang")).alias("ok")).where("ok").count() == 2
+
+
+def test_mixed_texts_are_less_sure(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = learn_languages(docs)
+    english, french = ([r.text[:400] for r in docs.where(f"length(text) > 500 AND lang = '{lang}'").orderBy("doc_id").collect()]
+                       for lang in ("en", "fr"))
+    pairs = [(a + " " + b, a + " " + c) for a, b, c in zip(english, french, english[1:])]
+    mixed, plain = (spark.createDataFrame([(p[i],) for p in pairs], "text string").select(
+        predict_language(model, F.col("text"))["margin"].alias("m")).agg(F.median("m")).first()[0] for i in (0, 1))
+    assert mixed < plain / 2 and plain > model.min_margin > 0

@@ -31,3 +31,10 @@ def test_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(1, [1, 2]), (2, [3])], "id long, vector array<long>")
     assert sorted(map(tuple, top_k(vectors, vectors).collect())) == [(1, 1, 2, 3), (2, 1, 1, 3)]
     assert top_k(vectors.limit(0), vectors).count() == 0
+
+
+def test_repeated_ids_have_a_ranking_each(spark):
+    rows = [(1, [3]), (1, [2]), (4, [5]), (5, [6]), (6, [7]), (6, [7])]
+    vectors = spark.createDataFrame([(*r, "x") for r in rows], "id long, vector array<long>, row string")
+    found = sorted((r.query_id, r.score, r.rank, r.vec_id) for r in top_k(vectors, vectors.where("id = 1"), k=3).collect())
+    assert found == sorted((1, own * score, rank, i) for own in (3, 2) for rank, (i, score) in enumerate([(6, 7), (6, 7), (5, 6)], 1))

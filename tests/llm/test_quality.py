@@ -27,3 +27,8 @@ def test_odd_rows_and_missing_labels(spark):
     assert none is None
     rows = docs.select("doc_id", predict_quality(none, F.col("text"), F.col("source"), F.col("lang"))["score"].alias("s"))
     assert {r.doc_id: r.s for r in rows.collect()} == {1: 0.0, 2: 0.0, 3: 1.0}
+
+
+def test_other_columns_may_have_any_name(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({"good": F.lit("x"), "toxic": F.lit(None)})
+    assert learn_quality(docs, spark.read.parquet(f"{sf0001}/labels.parquet")) is not None
