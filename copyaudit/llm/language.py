@@ -59,7 +59,12 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     usable = labelled.select(F.col(order).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")) \
         .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    ranked = usable.select("id", "lang").withColumn(
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    # A tenfold draw by hash is enough to rank, so that no language's documents all meet in one task.
+    drawn = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, min(1.0, 50.0 * documents / n))]) \
+        if counts else F.create_map().cast("map<string,double>")
+    number = F.pmod(F.xxhash64(F.lit("draw"), "id"), F.lit(1 << 30)) / (1 << 30)
+    ranked = usable.select("id", "lang").where(number < drawn[F.col("lang")]).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
     chosen = F.broadcast(ranked.where(F.col("rank") <= 5 * documents).groupBy("id", "lang").agg(F.min("rank").alias("rank")))
     known = stored(usable.join(chosen, ["id", "lang"]), "language-samples")
@@ -67,7 +72,6 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     sample: dict[str, list[str]] = {}
     for row in texts.collect():
         sample.setdefault(row.lang, []).append(row.text)
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sample, key=lambda name: (-counts[name], name))
     model = LanguageModel(tuple(languages), tuple(
         " ".join(t.lower() for t in sorted(sample[name])).encode("utf-8", "replace") + MARKER for name in languages))

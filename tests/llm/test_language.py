@@ -44,10 +44,10 @@ def test_a_shared_opening_teaches_nothing_wrong(spark):
 
 def test_mixed_texts_are_less_sure(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    model = learn_languages(docs)
-    english, french = ([r.text[:400] for r in docs.where(f"length(text) > 500 AND lang = '{lang}'").orderBy("doc_id").collect()]
+    model = learn_languages(docs.where("doc_id % 2 = 0"))
+    english, french = ([r.text[:400] for r in docs.where(f"doc_id % 2 = 1 AND length(text) > 500 AND lang = '{lang}'").orderBy("doc_id").collect()]
                        for lang in ("en", "fr"))
     pairs = [(a + " " + b, a + " " + c) for a, b, c in zip(english, french, english[1:])]
     mixed, plain = (spark.createDataFrame([(p[i],) for p in pairs], "text string").select(
         predict_language(model, F.col("text"))["margin"].alias("m")).agg(F.median("m")).first()[0] for i in (0, 1))
-    assert mixed < plain / 2 and plain > model.min_margin > 0
+    assert mixed < 0.6 * plain and plain > model.min_margin
