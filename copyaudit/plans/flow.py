@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,7 @@ def flow_breaks(hourly: DataFrame) -> DataFrame:
         "slot", F.col("receipts") / F.col("stores") / (HOURS // WEEK)))).alias("norms"))
     flows = hourly.groupBy("side", "storeid").agg(F.map_from_entries(F.collect_list(F.struct("hour", "receipts"))).alias("flow"))
 
-    def cut(batches):
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for side, store, flow, norms in batch[["side", "storeid", "flow", "norms"]].itertuples(index=False):
@@ -68,7 +69,9 @@ def flow_breaks(hourly: DataFrame) -> DataFrame:
                                  float(y / e / (counts.sum() / norm.sum())) if e > 0 else None))
             yield pd.DataFrame(rows, columns=["side", "storeid", "start_ts", "end_ts", "receipts", "level"])
 
-    return flows.join(F.broadcast(norms), "side").mapInPandas(cut, shape)
+    # An explicit number, as Spark would merge these few but costly rows into one task.
+    tasks = int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return flows.join(F.broadcast(norms), "side").repartition(tasks, "side", "storeid").mapInPandas(cut, shape)
 
 
 def receipt_flow_breaks(spark: SparkSession, folder: str) -> DataFrame:

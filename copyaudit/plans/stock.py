@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copyaudit.operators.comparison import Comparison
+from copyaudit.operators.keys import minimal_keys
 from copyaudit.operators.prepare import rename_columns
 from copyaudit.operators.schema import type_drift
 from copyaudit.plans.receipts import RUN_DAY
@@ -58,3 +59,14 @@ def stock_type_drift(spark: SparkSession, folder: str) -> DataFrame:
     source = read_parquet_table(spark, folder, SOURCE_TABLE)
     target = rename_columns(read_parquet_table(spark, folder, TARGET_TABLE), TARGET_RENAME)
     return type_drift(spark, source, target)
+
+
+KEY_CANDIDATES = ["storeid", "ean", "snap_date", "on_hand", "on_order", "unit_cost", "shelf", "count_ts"]
+
+
+def stock_key_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Every smallest set of columns that identifies a stock row on both sides, to write a comparison case with."""
+    sides = [read_parquet_table(spark, folder, "src_stock_daily"),
+             read_parquet_table(spark, folder, "tgt_stock_daily").withColumnRenamed("store_id", "storeid")]
+    return spark.createDataFrame([(",".join(key), len(key)) for key in minimal_keys(sides, KEY_CANDIDATES)],
+                                 "key_columns string, size int")

@@ -62,3 +62,8 @@ UNION ALL
 SELECT 'target', store_id, count(*) FROM tgt_receipt_lines
 WHERE store_id NOT IN (SELECT store_id FROM tgt_stores) GROUP BY store_id
 """
+
+STORE_NAME_MATCH = """
+SELECT s.storeid, t.store_id, s.store_name = t.store_name AS same_text
+FROM src_stores s FULL JOIN tgt_stores t
+ON lower(strip_accents(nfc_normalize(s.store_name))) = lower(strip_accents(nfc_normalize(t.store_name)))"""

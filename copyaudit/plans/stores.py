@@ -62,3 +62,16 @@ def orphan_store_lines(spark: SparkSession, folder: str) -> DataFrame:
         orphans = per_store.join(stores, per_store["storeid"].eqNullSafe(stores["storeid"]), "left_anti")
         out.append(orphans.select(F.lit(side).alias("side"), "storeid", "lines"))
     return out[0].unionByName(out[1])
+
+
+def store_name_match(spark: SparkSession, folder: str, collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Match the two store masters by name, ignoring case, accents and how characters are composed.
+
+    Spark compares the names under ``collation``, also in the join itself. A store without a match has a row with the
+    other id NULL; names that several stores share give all their pairs.
+    """
+    source, target = (read_parquet_table(spark, folder, table).select(
+        id_column, F.col("store_name").alias(name), F.collate("store_name", collation).alias(f"{name}_any"))
+        for table, id_column, name in (("src_stores", "storeid", "s"), ("tgt_stores", "store_id", "t")))
+    return source.join(target, F.col("s_any") == F.col("t_any"), "full").select(
+        "storeid", "store_id", (F.col("s") == F.col("t")).alias("same_text"))
