@@ -60,8 +60,9 @@ def flow_breaks(hourly: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for side, store, flow, norms in batch[["side", "storeid", "flow", "norms"]].itertuples(index=False):
-                counts = np.array([dict(flow).get(h, 0) for h in range(HOURS)], float)
-                norm = np.array([dict(norms).get(h % WEEK, 0.0) for h in range(HOURS)])
+                flow, norms = dict(flow), dict(norms)
+                counts = np.array([flow.get(h, 0) for h in range(HOURS)], float)
+                norm = np.array([norms.get(h % WEEK, 0.0) for h in range(HOURS)])
                 starts = cheapest_cut(counts, norm)
                 for a, b in zip(starts, [*starts[1:], HOURS]):
                     y, e = counts[a:b].sum(), norm[a:b].sum()
