@@ -47,7 +47,7 @@ def pieces_of(text: Column, characters: int, pieces: int = 4) -> Column:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id",
-                    documents: int = 64, characters: int = 2000, sure: float = 0.998) -> LanguageModel:
+                    documents: int = 64, characters: int = 2000, sure: float = 0.9995) -> LanguageModel:
     """Build a dictionary per language from a bounded sample of labelled texts.
 
     ``documents`` texts per language, picked by a hash of column ``order``,
