@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from copyaudit.plans import lines_reference as ref
 from copyaudit.streaming.alerts import current_alerts, overdue_alert_log, overdue_line_alerts
+from copyaudit.streaming.receipts import dedup_source_stream
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
 
 START = dt.datetime(2020, 3, 29, 0, 0, 0, 250)
@@ -47,3 +48,10 @@ def test_restarts_neither_repeat_nor_lose_alerts(spark, tmp_path):
     assert again.groupBy("receipt_no", "revision").count().where("count > 1").isEmpty()
     numbered = again.groupBy("receipt_no").agg(F.max("revision").alias("last"), F.count("revision").alias("n"))
     assert numbered.where("last != n").isEmpty()
+
+
+def test_rows_half_a_millisecond_apart_are_no_repeats(spark, tmp_path):
+    rows = [(1, START), (1, START + dt.timedelta(microseconds=500)), (1, START), (None, START)]
+    spark.createDataFrame(rows, "a int, at timestamp_ntz").write.parquet(str(tmp_path / "in"))
+    out = dedup_source_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert out.count() == 3
