@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from copyaudit.llm.stored import stored
 
-#: Slices of the key range in each source. Sizes are summed by slice first, so no task orders a whole source.
-SLICES = 16_384
+#: Slices for each unit of a key's natural logarithm. Sizes are summed by slice first, so no task orders a whole source.
+#: Whatever the quality weights, an exponential key falls into a given slice with a chance of at most 1 in e * SLICES.
+SLICES = 4096
+LEAST_QUALITY = 1e-6
 
 
 def word_count(text: Column) -> Column:
@@ -67,13 +69,15 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     id, then size. The last document of a fraction is taken where that brings
     the total nearer to the target. A null source is a source of its own; a
     document of size 0 or null takes nothing from the budget. An empty table
-    gives an empty result.
+    gives an empty result. A null, zero or negative quality counts as the
+    smallest one, ``LEAST_QUALITY``.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 12) + 0.5) / float(1 << 52)
+    quality = F.when(quality >= LEAST_QUALITY, quality).otherwise(LEAST_QUALITY)
     rows = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
                               F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                               (-F.log(uniform) / quality).alias("key"))
-                  .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)), "mix")
+                  .withColumn("slice", F.floor(F.log("key") * SLICES)), "mix")
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget_share,
                              max_epochs)

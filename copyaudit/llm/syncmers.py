@@ -5,6 +5,10 @@ its inner runs of ``INNER`` characters is its first or its last one. Whether a
 run is an anchor depends on its own characters alone, so the same passage has
 the same anchors wherever it stands, and an edit disturbs only those it
 touches. A fingerprint keeps the smallest anchor hash of each of ``BINS`` bins.
+
+Where both texts are at hand, :func:`compare_versions` matches all their anchors and
+says, from the anchors' positions, how much of the two texts they share. That
+also finds a passage too small to leave a trace in a fingerprint.
 """
 
 from __future__ import annotations
@@ -47,8 +51,12 @@ def anchors_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint_of(text: str | None) -> np.ndarray:
-    """One byte per bin: 1 to 255 from the smallest hash in it, 0 for an empty bin."""
-    _, hashes = anchors_of(text)
+    """The fingerprint of a text; see :func:`fingerprint_from`."""
+    return fingerprint_from(anchors_of(text)[1])
+
+
+def fingerprint_from(hashes: np.ndarray) -> np.ndarray:
+    """One byte per bin of anchor hashes: 1 to 255 from the smallest hash in it, 0 for an empty bin."""
     smallest = np.full(BINS, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(smallest, (hashes % np.uint64(BINS)).astype(np.int64), hashes)
     filled = np.zeros(BINS, bool)
@@ -62,6 +70,51 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b)[either].mean()) if either.any() else 1.0
 
 
+def covered(places: np.ndarray) -> int:
+    """Characters that lie in at least one of the anchors at these ascending positions."""
+    return int(np.minimum(np.diff(places), 2 * INNER).sum()) + 2 * INNER if len(places) else 0
+
+
+def matched_share(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Share, 0 to 1, of two texts' anchored characters that lie in anchors of both; 1 for two empty texts.
+
+    The first anchor with some hash in one text matches the first with that
+    hash in the other, the second the second, and so on.
+    """
+    total = covered(a[0]) + covered(b[0])
+    if not total:
+        return 1.0
+    numbered = []
+    for _, hashes in (a, b):
+        order = np.argsort(hashes, kind="stable")
+        ranked = hashes[order]
+        new = np.ones(len(ranked), bool)
+        new[1:] = ranked[1:] != ranked[:-1]
+        place = np.arange(len(ranked))
+        turn = np.empty(len(ranked), np.uint64)
+        turn[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+        numbered.append(hashes + turn * _FACTOR)
+    return (covered(a[0][np.isin(numbered[0], numbered[1])]) + covered(b[0][np.isin(numbered[1], numbered[0])])) / total
+
+
+def compare_versions(text: Column, edited: Column, other: Column) -> Column:
+    """Fingerprints of a text and its edited version, and what share of the text the edited and another one keep.
+
+    A record of fingerprint, edited_fingerprint, near_edited and near_next. A null text counts as empty.
+    """
+
+    @F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    def compare(texts: pd.Series, edits: pd.Series, others: pd.Series) -> pd.DataFrame:
+        rows = []
+        for found in zip(*(map(anchors_of, column) for column in (texts, edits, others))):
+            own, changed, after = found
+            rows.append((fingerprint_from(own[1]).tobytes().hex(), fingerprint_from(changed[1]).tobytes().hex(),
+                         matched_share(own, changed), matched_share(own, after)))
+        return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    return compare(text, edited, other)
+
+
 def anchors(text: Column) -> Column:
     """Each text's anchors as an array of (position, hash), in text order."""
 

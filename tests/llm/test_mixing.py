@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from copyaudit.llm.mixing import mix_sources, word_count
+from copyaudit.llm import mixing
+from copyaudit.llm.mixing import letter_share, mix_sources, word_count
 
 
 def filled(sizes: list[int], weights: list[float], budget: float) -> list[float]:
@@ -46,3 +47,24 @@ def test_empty_table_and_texts_without_words(spark):
     docs = spark.createDataFrame([(1, "a", None), (2, None, "")], "doc_id long, source string, text string")
     assert [r.taken for r in mix_sources(docs, word_count(F.col("text")), F.lit(1.0)).collect()] == [0, 0]
     assert mix_sources(docs.limit(0), word_count(F.col("text")), F.lit(1.0)).count() == 0
+
+
+def test_slices_stay_small_whatever_the_quality(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(mixing, "stored", lambda df, name: kept.append(df) or df)
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("one").alias("source"), F.when(
+        F.col("id") % 4 == 0, "words").otherwise("1234 5").alias("text"))  # three quarters have no letter
+    mix_sources(docs, word_count(F.col("text")), letter_share(F.col("text")))
+    assert kept[0].groupBy("slice").count().agg(F.max("count")).first()[0] < 60
+
+
+def test_better_documents_enter_more_often(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("one").alias("source"))
+    quality = F.when(F.col("doc_id") % 2 == 0, 1.0).when(F.col("doc_id") % 4 == 1, 0.25)
+    taken = mix_sources(docs, F.lit(1), quality, budget_share=0.5).groupBy((F.col("doc_id") % 4).alias("kind")) \
+        .agg(F.avg("taken").alias("share")).collect()
+    share = {r.kind: r.share for r in taken}
+    # Drawn until half are taken: 1 - exp(-t) of the best, 1 - exp(-t / 4) of the others, none of those without quality.
+    t = 1.737
+    assert share[0] == pytest.approx(1 - 2.718281828 ** -t, abs=0.03) and share[3] < 0.01
+    assert share[1] == pytest.approx(1 - 2.718281828 ** (-t / 4), abs=0.03)

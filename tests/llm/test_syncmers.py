@@ -7,7 +7,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from copyaudit.llm.syncmers import INNER, anchors, anchors_of, fingerprint, fingerprint_likeness, fingerprint_of, likeness
+from copyaudit.llm.syncmers import INNER, anchors, anchors_of, compare_versions, fingerprint, fingerprint_likeness, \
+    fingerprint_of, likeness, matched_share
 
 
 def words(seed: int, count: int) -> str:
@@ -39,3 +40,43 @@ def test_columns_with_odd_texts(spark):
     assert found[0].f == found[1].f == "00" * 128 and found[0].n == 0
     assert found[2].f != found[3].f and found[2].n == 1
     assert rows.select(F.min(fingerprint_likeness(F.col("f"), F.col("f")))).first()[0] == 1
+
+
+def plain_anchors(text: str) -> list[int]:
+    """Positions by the definition: the smallest inner run, by the hash of a text of its own, is the first or last one."""
+    inner = [int(anchors_hash(text[i:i + INNER])) for i in range(len(text) - INNER + 1)]
+    return [i for i in range(len(text) - 2 * INNER + 1)
+            if min(inner[i:i + INNER + 1]) in (inner[i], inner[i + INNER])]
+
+
+def anchors_hash(run: str) -> int:
+    """Hash of one inner run, in plain integers."""
+    value, bits = 0, (1 << 64) - 1
+    for letter in run:
+        value = (value * 0x9E3779B97F4A7C15 + ord(letter) + 1) & bits
+    value = ((value ^ value >> 31) * 0x9E3779B97F4A7C15) & bits
+    return value ^ value >> 29
+
+
+def test_anchors_equal_their_definition():
+    for text in (words(4, 60), "ab" * 40, "é日😀" * 9, "x" * 2 * INNER):
+        assert anchors_of(text)[0].tolist() == plain_anchors(text)
+
+
+def test_matched_share_follows_positions():
+    text, other = words(1, 4000), words(2, 4000)
+    passage = words(5, 30)
+    share = matched_share(anchors_of(text + passage), anchors_of(passage + other))
+    assert 0.6 < share / (len(passage) / len(text)) < 1.4  # under 1 % of either text
+    assert matched_share(anchors_of(text), anchors_of(text)) == 1 == matched_share(anchors_of(""), anchors_of(None))
+    cut = len(text) * 3 // 4
+    assert abs(matched_share(anchors_of(text), anchors_of(text[:cut] + other[:len(text) - cut])) - 0.75) < 0.02
+    assert matched_share(anchors_of(text), anchors_of(text * 2)) < 0.7  # a repeat counts once
+
+
+def test_versions_of_odd_texts(spark):
+    texts = [(None, "", "a"), ("", None, None), ("a", "a", "b"), ("a b", "a b", "")]
+    rows = spark.createDataFrame(texts, "a string, b string, c string").select(
+        compare_versions(F.col("a"), F.col("b"), F.col("c")).alias("f")).select("f.*").collect()
+    assert [(r.near_edited, r.near_next) for r in rows] == [(1, 0), (1, 1), (1, 0), (1, 0)]
+    assert all(r.fingerprint == r.edited_fingerprint for r in rows)
