@@ -7,6 +7,9 @@ graph over character positions. Sorted by the position they lead to, they are
 relaxed from left to right: a piece is the last one of the best encoding up to
 its end exactly if it does not merge with the last piece before it.
 
+A word longer than ``LONG`` characters is indexed and relaxed piecewise: an edge
+needs to know only which piece ends where it starts.
+
 This gives the encoding that merging pairs by score gives, which is how
 vocabularies of the BPE kind are meant to be used.
 """
@@ -14,6 +17,7 @@ vocabularies of the BPE kind are meant to be used.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Characters of new words that are indexed together.
 INDEXED = 300_000
+LONG = 10_000
 
 
 class PieceVocabulary:
@@ -140,6 +145,40 @@ class PieceVocabulary:
         return [self._with_bytes(piece[a:b], points[start[a:b]]) if i in odd_words else raw[4 * a:4 * b]
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
+    def encode_long(self, word: str) -> bytes:
+        """Ids of one long word as raw 32-bit integers, with at most ``INDEXED`` of its characters indexed at a time."""
+        points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        last = array("i", [-1]) * (len(points) + 1)
+        apart, unknown, base = self.apart, self.unknown, len(self.raw)
+        for begin in range(0, len(points), INDEXED):
+            size = min(INDEXED, len(points) - begin)
+            starts, lengths, ids = self.occurrences(points[begin:begin + size + self.width])
+            inside = starts < size
+            starts, lengths, ids = starts[inside], lengths[inside], ids[inside]
+            odd = np.setdiff1d(np.arange(size), starts[lengths == 1])
+            starts, lengths = np.concatenate([starts, odd]) + begin, np.concatenate([lengths, np.ones(len(odd), np.int64)])
+            ids = np.concatenate([ids, np.full(len(odd), unknown)])
+            order = np.argsort(starts + lengths, kind="stable")
+            for at in range(0, len(order), INDEXED):
+                some = order[at:at + INDEXED]
+                for start, length, piece in zip(starts[some].tolist(), lengths[some].tolist(), ids[some].tolist()):
+                    before = last[start]
+                    if start and before != unknown and piece != unknown:
+                        free = apart.get(before * base + piece)
+                        if free is None:
+                            a, b = self.text[before], self.text[piece]
+                            free = apart[before * base + piece] = self.merged(a + b) == [a, b]
+                        if not free:
+                            continue
+                    last[start + length] = piece
+        path, begins, at = array("i"), array("q"), len(points)
+        while at:
+            path.append(last[at])
+            at -= 1 if last[at] == unknown else len(self.text[last[at]])
+            begins.append(at)
+        pieces, starts = np.frombuffer(path, "i")[::-1].astype("<i4"), np.frombuffer(begins, "q")[::-1]
+        return self._with_bytes(pieces, points[starts]) if (pieces == unknown).any() else pieces.tobytes()
+
     def _with_bytes(self, pieces: np.ndarray, points: np.ndarray) -> bytes:
         """Spell characters that no piece has by their UTF-8 bytes, where the vocabulary has pieces for bytes."""
         spelled: list[int] = []
@@ -156,8 +195,10 @@ class PieceVocabulary:
         if len(self.words) + len(new) > self.cached_words:
             self.words.clear()
             new = wanted
+        long = {word for word in new if len(word) > LONG}
+        self.words.update((word, self.encode_long(word)) for word in long)
         group, size = [], 0
-        for word in sorted(new):
+        for word in sorted(new - long):
             group.append(word)
             size += len(word) + 1
             if size >= INDEXED:
@@ -165,7 +206,10 @@ class PieceVocabulary:
                 group, size = [], 0
         if group:
             self.words.update(zip(group, self.encode_words(group)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for word in long:
+            del self.words[word]
+        return encoded
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encoding puts in front."""
@@ -186,7 +230,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
 
     ``restored`` says whether decoding the ids gives the text again; the one
     loss is that a text's own U+2581 becomes a space. A null or empty text has
-    no ids. Null and repeated document ids are kept as they are.
+    no ids. Null and repeated document ids are kept as they are. A word may be
+    of any length; it takes a few bytes a character.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from copyaudit.llm import pieces
 from copyaudit.llm.pieces import SPACE, PieceVocabulary, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -37,3 +40,23 @@ def test_table_with_odd_rows(spark, vocabulary):
     assert sorted((str(r.doc_id), r.token_ids) for r in rows) == want
     assert all(r.restored and r.n_tokens == len(r.token_ids) for r in rows)
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
+
+
+@pytest.mark.parametrize("letters", ["x", "abcdeinorst", "ab日é😀\0"])
+def test_long_words_in_pieces(vocabulary, monkeypatch, letters):
+    own, library = vocabulary
+    word = "".join(random.Random(2).choices(letters, k=30_000))
+    monkeypatch.setattr(pieces, "INDEXED", 1009)
+    assert np.frombuffer(own.encode(["a " + word + " b"])[0], "<i4").tolist() == library.encode("a " + word + " b")
+    assert not any(len(w) > pieces.LONG for w in own.words)
+
+
+def test_memory_of_a_long_word(vocabulary, monkeypatch):
+    monkeypatch.setattr(pieces, "INDEXED", 10_000)
+    word = "".join(random.Random(2).choices("abcdeinorst", k=200_000))
+    tracemalloc.start()
+    ids = vocabulary[0].encode([word])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vocabulary[0].decode(np.frombuffer(ids, "<i4").tolist()) == word
+    assert peak < 100 * len(word)
