@@ -58,9 +58,10 @@ def fingerprint_of(text: str | None) -> np.ndarray:
 def fingerprint_from(hashes: np.ndarray) -> np.ndarray:
     """One byte per bin of anchor hashes: 1 to 255 from the smallest hash in it, 0 for an empty bin."""
     smallest = np.full(BINS, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(smallest, (hashes % np.uint64(BINS)).astype(np.int64), hashes)
+    bins = (hashes % np.uint64(BINS)).astype(np.int64)
+    np.minimum.at(smallest, bins, hashes)
     filled = np.zeros(BINS, bool)
-    filled[(hashes % np.uint64(BINS)).astype(np.int64)] = True
+    filled[bins] = True
     return np.where(filled, (_mix(smallest) >> np.uint64(20)) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
 
 
@@ -72,29 +73,34 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 def covered(places: np.ndarray) -> int:
     """Characters that lie in at least one of the anchors at these ascending positions."""
-    return int(np.minimum(np.diff(places), 2 * INNER).sum()) + 2 * INNER if len(places) else 0
+    return int(np.minimum(places[1:] - places[:-1], 2 * INNER).sum()) + 2 * INNER if len(places) else 0
 
 
-def matched_share(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+def numbered(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions and hashes in the order of the hashes, and the characters covered; repeats of a hash get new ones."""
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    again = hashes[1:] == hashes[:-1]
+    if again.any():
+        at = np.arange(len(hashes))
+        first = np.maximum.accumulate(np.where(np.concatenate([[False], again]), 0, at))
+        hashes = hashes + (at - first).astype(np.uint64) * _FACTOR
+        resort = np.argsort(hashes)
+        order, hashes = order[resort], hashes[resort]
+    return places[order], hashes, covered(places)
+
+
+def matched_share(a: tuple[np.ndarray, np.ndarray, int], b: tuple[np.ndarray, np.ndarray, int]) -> float:
     """Share, 0 to 1, of two texts' anchored characters that lie in anchors of both; 1 for two empty texts.
 
-    The first anchor with some hash in one text matches the first with that
-    hash in the other, the second the second, and so on.
+    Takes :func:`numbered` anchors. The first anchor with some hash in one text
+    matches the first with that hash in the other, the second the second, and so on.
     """
-    total = covered(a[0]) + covered(b[0])
-    if not total:
-        return 1.0
-    numbered = []
-    for _, hashes in (a, b):
-        order = np.argsort(hashes, kind="stable")
-        ranked = hashes[order]
-        new = np.ones(len(ranked), bool)
-        new[1:] = ranked[1:] != ranked[:-1]
-        place = np.arange(len(ranked))
-        turn = np.empty(len(ranked), np.uint64)
-        turn[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-        numbered.append(hashes + turn * _FACTOR)
-    return (covered(a[0][np.isin(numbered[0], numbered[1])]) + covered(b[0][np.isin(numbered[1], numbered[0])])) / total
+    if not len(a[0]) or not len(b[0]):
+        return float(len(a[0]) == len(b[0]))
+    found = np.minimum(np.searchsorted(b[1], a[1]), len(b[1]) - 1)
+    same = b[1][found] == a[1]
+    return (covered(np.sort(a[0][same])) + covered(np.sort(b[0][found[same]]))) / (a[2] + b[2])
 
 
 def compare_versions(text: Column, edited: Column, other: Column) -> Column:
@@ -107,8 +113,8 @@ def compare_versions(text: Column, edited: Column, other: Column) -> Column:
     def compare(texts: pd.Series, edits: pd.Series, others: pd.Series) -> pd.DataFrame:
         rows = []
         for found in zip(*(map(anchors_of, column) for column in (texts, edits, others))):
-            own, changed, after = found
-            rows.append((fingerprint_from(own[1]).tobytes().hex(), fingerprint_from(changed[1]).tobytes().hex(),
+            own, changed, after = (numbered(*anchors) for anchors in found)
+            rows.append((fingerprint_from(found[0][1]).tobytes().hex(), fingerprint_from(found[1][1]).tobytes().hex(),
                          matched_share(own, changed), matched_share(own, after)))
         return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 

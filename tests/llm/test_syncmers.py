@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from copyaudit.llm.syncmers import INNER, anchors, anchors_of, compare_versions, fingerprint, fingerprint_likeness, \
-    fingerprint_of, likeness, matched_share
+    fingerprint_of, likeness, matched_share, numbered
 
 
 def words(seed: int, count: int) -> str:
@@ -63,15 +63,18 @@ def test_anchors_equal_their_definition():
         assert anchors_of(text)[0].tolist() == plain_anchors(text)
 
 
+def shared(a: str | None, b: str | None) -> float:
+    return matched_share(numbered(*anchors_of(a)), numbered(*anchors_of(b)))
+
+
 def test_matched_share_follows_positions():
     text, other = words(1, 4000), words(2, 4000)
     passage = words(5, 30)
-    share = matched_share(anchors_of(text + passage), anchors_of(passage + other))
-    assert 0.6 < share / (len(passage) / len(text)) < 1.4  # under 1 % of either text
-    assert matched_share(anchors_of(text), anchors_of(text)) == 1 == matched_share(anchors_of(""), anchors_of(None))
+    assert 0.6 < shared(text + passage, passage + other) / (len(passage) / len(text)) < 1.4  # under 1 % of either text
+    assert shared(text, text) == 1 == shared("", None) and shared("ab" * 500, "ab" * 500) == 1
     cut = len(text) * 3 // 4
-    assert abs(matched_share(anchors_of(text), anchors_of(text[:cut] + other[:len(text) - cut])) - 0.75) < 0.02
-    assert matched_share(anchors_of(text), anchors_of(text * 2)) < 0.7  # a repeat counts once
+    assert abs(shared(text, text[:cut] + other[:len(text) - cut]) - 0.75) < 0.02
+    assert shared(text, text * 2) < 0.7  # a repeat counts once
 
 
 def test_versions_of_odd_texts(spark):
