@@ -29,10 +29,10 @@ def word_count(text: Column) -> Column:
 
 
 def letter_share(text: Column) -> Column:
-    """A plain quality weight from 0.1 to 1: the share of letters among the visible characters."""
+    """A plain quality weight from 0.1 to 1: the share of letters among the visible characters, 0.1 where there are none."""
     visible = F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), letters / visible), F.lit(0.1))
+    return F.coalesce(F.greatest(F.lit(0.1), F.try_divide(letters, visible)), F.lit(0.1))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget_share: float, max_epochs: float) -> DataFrame:

@@ -49,6 +49,14 @@ def test_empty_table_and_texts_without_words(spark):
     assert mix_sources(docs.limit(0), word_count(F.col("text")), F.lit(1.0)).count() == 0
 
 
+def test_texts_without_visible_characters_have_the_least_quality(spark):
+    docs = spark.createDataFrame([(1, "a", ""), (2, "a", " \t\n"), (3, "a", None), (4, "a", "two words")],
+                                 "doc_id long, source string, text string")
+    assert [r[0] for r in docs.orderBy("doc_id").select(letter_share(F.col("text"))).collect()] == [0.1, 0.1, 0.1, 1.0]
+    found = mix_sources(docs, word_count(F.col("text")), letter_share(F.col("text"))).collect()
+    assert {r.doc_id: r["size"] for r in found} == {1: 0, 2: 0, 3: 0, 4: 2}
+
+
 def test_slices_stay_small_whatever_the_quality(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(mixing, "stored", lambda df, name: kept.append(df) or df)
