@@ -197,6 +197,11 @@ def chunks_of(text: str) -> list[str]:
     return [text]
 
 
+def stands_alone(chunk: str) -> bool:
+    """Whether white space at an end of the chunk could form a token with that of a neighbour."""
+    return not chunk or chunk[0].isspace() or chunk[-1] == " "
+
+
 class Block:
     """Documents by word and words by pair, of a bounded number of documents."""
 
@@ -212,9 +217,13 @@ class Block:
         """The numbers of each text's words; none for a text that a tokenizer does not give back unchanged."""
         cut = [chunks_of(t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(chain.from_iterable(cut)) if w not in self.number]
+        new.sort(key=stands_alone)
+        joined = len(new) - sum(map(stands_alone, new))
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            self.aligned += align_chunks(self.a, self.b, [" " + w for w in new[at:at + WORDS_AT_ONCE]])
+        for at in range(0, joined, WORDS_AT_ONCE):
+            self.aligned += align_chunks(self.a, self.b, [" " + w for w in new[at:min(at + WORDS_AT_ONCE, joined)]])
+        for word in new[joined:]:
+            self.aligned += align_chunks(self.a, self.b, [" " + word])
         found = [np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)) for words in cut]
         self.odd |= {i for i in range(len(self.aligned) - len(new), len(self.aligned)) if self.aligned[i] is None}
         if self.odd:

@@ -61,6 +61,15 @@ def test_counts_equal_the_plain_version(spark):
         assert row.n_best == sum(counts[p] == best[p[0]] for p in links[t])
 
 
+def test_white_space_at_the_ends_of_texts_joins_no_neighbour(spark):
+    texts = ["ends in a space ", "\n", " ", "starts", "\u2028 \u3000", "x\n", "\tends  ", "  starts\n", " \n ", "two  ", "\r\n", " end"]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.groups for r in align_tokens(docs, *FILES).where("groups IS NOT NULL").collect()}
+    for i, text in enumerate(texts * 2):
+        groups = by_definition(text)[2]
+        assert found[i] == ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups), repr(text)
+
+
 def test_blocks_do_not_matter(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     whole = with_link_counts(align_tokens(docs, *FILES))
