@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from copyaudit.functions.normalize import normalize
 from copyaudit.plans.receipts import source_table, target_table
-from copyaudit.plans.span import source_latest_rows
 from copyaudit.sources.sinks import kept
 
 KEY = ["store_id", "saledt", "receipt_no", "line_no"]
@@ -27,10 +26,22 @@ def in_store_form(source: DataFrame, like: DataFrame) -> DataFrame:
                            for name in [*KEY, *VALUES, "load_ts"]])
 
 
-def _prepared(rows: DataFrame) -> DataFrame:
-    """Key, the values as they are (``row``) and the compared ones as reconciliation prepares them (``compared``)."""
-    ready, _ = normalize(rows.select(F.struct(*KEY).alias("key"), F.struct(*VALUES).alias("row"), *COMPARED))
-    return ready.select("key", "row", F.struct(*COMPARED).alias("compared"))
+def _prepared(rows: DataFrame, *kept: str) -> DataFrame:
+    """The columns ``kept`` as they are, and the compared ones as reconciliation prepares them (``compared``)."""
+    ready, _ = normalize(rows.select(F.struct(*kept).alias("kept"), *COMPARED))
+    return ready.select("kept.*", F.struct(*COMPARED).alias("compared"))
+
+
+def _current_rows(source: DataFrame) -> DataFrame:
+    """Per key the row with the greatest ``load_ts``, and whether several different rows have it.
+
+    Rows cross the network once: the greatest and the smallest of the latest rows differ exactly if there are several.
+    """
+    row, epoch = F.struct(*VALUES).alias("row"), F.lit("1970-01-01").cast("timestamp_ntz")
+    found = source.groupBy(F.struct(*KEY).alias("key")).agg(
+        F.max(F.struct("load_ts", row))["row"].alias("row"),
+        F.min(F.struct(F.col("load_ts").isNull(), epoch - F.col("load_ts"), row))["row"].alias("smallest"))
+    return found.select("key", "row", (~F.col("row").eqNullSafe(F.col("smallest"))).alias("is_conflict"))
 
 
 def find_repairs(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -39,12 +50,12 @@ def find_repairs(source: DataFrame, target: DataFrame) -> DataFrame:
     A key with several different latest rows in the warehouse is a conflict,
     which people must settle. Repeated equal rows need no repair.
     """
-    latest = source_latest_rows(in_store_form(source, target), KEY).drop("load_ts").distinct()
-    current = _prepared(latest).groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.first("row").alias("row"),
-                                                   F.first("compared").alias("compared"))
-    held = _prepared(target).groupBy(F.col("key").alias("held_key")).agg(F.collect_set("compared").alias("held"))
-    action = F.when(F.col("rows") > 1, "conflict").when(F.col("held").isNull(), "insert") \
-        .when(F.col("rows").isNull(), "delete") \
+    latest = _current_rows(in_store_form(source, target))
+    current = _prepared(latest.select("*", *[f"row.{c}" for c in COMPARED]), "key", "row", "is_conflict")
+    held = _prepared(target.withColumn("held_key", F.struct(*KEY)), "held_key").groupBy("held_key") \
+        .agg(F.collect_set("compared").alias("held"))
+    action = F.when(F.col("is_conflict"), "conflict").when(F.col("held").isNull(), "insert") \
+        .when(F.col("key").isNull(), "delete") \
         .when(F.exists("held", lambda old: ~old.eqNullSafe(F.col("compared"))), "update")
     found = current.join(held, current["key"] == held["held_key"], "full").select(
         action.alias("action"), F.coalesce("key", "held_key").alias("key"), "row").where("action IS NOT NULL")

@@ -32,3 +32,8 @@ def test_a_repaired_copy_needs_no_repair(spark, data_dir, folder_name):
     assert actions["insert"] and actions["update"] and actions["delete"]
     again = find_repairs(lines, apply_repairs(store, repairs)).groupBy("action").count().collect()
     assert {r.action: r["count"] for r in again} == {k: v for k, v in actions.items() if k == "conflict"}
+
+
+def test_each_table_crosses_the_network_once(spark, sf0001):
+    plan = find_repairs(source_table(spark, sf0001), target_table(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
