@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Characters of new words that are indexed together.
-INDEXED = 300_000
+INDEXED = 60_000
 LONG = 10_000
+#: Documents whose words are looked up together.
+DOCUMENTS_AT_ONCE = 250
 
 
 class PieceVocabulary:
     """The pieces of a SentencePiece model file and what is needed to encode and decode with them."""
 
-    def __init__(self, model_file: str, cached_words: int = 400_000):
+    def __init__(self, model_file: str, cached_words: int = 300_000):
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -238,8 +240,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
         vocabulary = None
         for batch in batches:
             vocabulary = vocabulary or PieceVocabulary(model_file)
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                rows = batch.slice(at, DOCUMENTS_AT_ONCE)
                 texts = [t or "" for t in rows["text"].to_pylist()]
                 encoded = vocabulary.encode(texts)
                 counts = np.array([len(e) // 4 for e in encoded], dtype=np.int64)

@@ -42,6 +42,15 @@ def test_table_with_odd_rows(spark, vocabulary):
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
 
 
+def test_new_words_are_indexed_in_small_groups(vocabulary, monkeypatch):
+    own, library = PieceVocabulary(MODEL), vocabulary[1]
+    sizes, occurrences = [], own.occurrences
+    monkeypatch.setattr(own, "occurrences", lambda points: sizes.append(len(points)) or occurrences(points))
+    text = " ".join(f"w{i}" for i in range(40_000))
+    assert np.frombuffer(own.encode([text])[0], "<i4").tolist() == library.encode(text)
+    assert max(sizes) < 100_000 < sum(sizes)
+
+
 @pytest.mark.parametrize("letters", ["x", "abcdeinorst", "ab日é😀\0"])
 def test_long_words_in_pieces(vocabulary, monkeypatch, letters):
     own, library = vocabulary
