@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +30,16 @@ SPACE = "▁"
 #: Characters of new words that are indexed together.
 INDEXED = 60_000
 LONG = 10_000
-#: Documents whose words are looked up together.
-DOCUMENTS_AT_ONCE = 250
+#: Bytes of text, beside one text of any size, whose words are looked up together.
+TEXT_AT_ONCE = 200_000
+#: Pairs of pieces of which it is remembered whether they merge.
+PAIRS = 1 << 18
 
 
 class PieceVocabulary:
     """The pieces of a SentencePiece model file and what is needed to encode and decode with them."""
 
-    def __init__(self, model_file: str, cached_words: int = 300_000):
+    def __init__(self, model_file: str, cached_characters: int = 500_000):
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -59,10 +62,10 @@ class PieceVocabulary:
         self.sorted_ids = np.array([self.pieces[p] for p in built])
         self.lengths = np.array([len(p) for p in built])
         self.apart: dict[int, bool] = {}
-        self.slot_key = np.full(1 << 21, -1, np.int64)
-        self.slot_apart = np.zeros(1 << 21, bool)
+        self.slot_key = np.full(1 << 20, -1, np.int64)
+        self.slot_apart = np.zeros(1 << 20, bool)
         self.words: dict[str, bytes] = {}
-        self.cached_words = cached_words
+        self.characters, self.cached_characters = 0, cached_characters
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by score until none can be: the definition of the encoding, for short texts."""
@@ -77,6 +80,9 @@ class PieceVocabulary:
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring pieces is left as it is by merging."""
+        if len(self.apart) > PAIRS:
+            self.apart.clear()
+            self.slot_key.fill(-1)
         keys = left * len(self.raw) + right
         slots = (keys * 0x9E3779B1 >> 7) & (len(self.slot_key) - 1)
         for key in np.unique(keys[self.slot_key[slots] != keys]).tolist():
@@ -190,13 +196,17 @@ class PieceVocabulary:
         return np.array(spelled, "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as raw 32-bit integers. Words are encoded once while they stay in a bounded cache."""
+        """Ids of each text as raw 32-bit integers.
+
+        Words are encoded once while they stay in a cache, which holds ``cached_characters`` or the words of one call.
+        """
         split = [words_of(t) for t in texts]
         wanted = set().union(*split)
         new = wanted - self.words.keys()
-        if len(self.words) + len(new) > self.cached_words:
+        self.characters += sum(map(len, new))
+        if self.characters > self.cached_characters:
             self.words.clear()
-            new = wanted
+            new, self.characters = wanted, sum(map(len, wanted))
         long = {word for word in new if len(word) > LONG}
         self.words.update((word, self.encode_long(word)) for word in long)
         group, size = [], 0
@@ -211,6 +221,7 @@ class PieceVocabulary:
         encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for word in long:
             del self.words[word]
+            self.characters -= len(word)
         return encoded
 
     def decode(self, ids: list[int]) -> str:
@@ -227,6 +238,13 @@ def words_of(text: str) -> list[str]:
     return [w for w in (SPACE + text).replace(" ", "\0" + SPACE).replace("\n", "\0\n\0").split("\0") if w]
 
 
+def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of each portion: one text and the next ones with less than ``TEXT_AT_ONCE`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = [0, *(np.nonzero(np.diff(ends // TEXT_AT_ONCE))[0] + 1).tolist(), len(texts)]
+    return ((a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_tokens, token_ids and restored.
 
@@ -240,8 +258,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
         vocabulary = None
         for batch in batches:
             vocabulary = vocabulary or PieceVocabulary(model_file)
-            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                rows = batch.slice(at, DOCUMENTS_AT_ONCE)
+            for at, count in portions(batch["text"]):
+                rows = batch.slice(at, count)
                 texts = [t or "" for t in rows["text"].to_pylist()]
                 encoded = vocabulary.encode(texts)
                 counts = np.array([len(e) // 4 for e in encoded], dtype=np.int64)

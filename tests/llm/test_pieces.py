@@ -7,6 +7,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,32 @@ def test_new_words_are_indexed_in_small_groups(vocabulary, monkeypatch):
     assert max(sizes) < 100_000 < sum(sizes)
 
 
+def test_cache_is_bounded_by_characters(vocabulary):
+    own, library = PieceVocabulary(MODEL), vocabulary[1]
+    draw = random.Random(3)
+    for _ in range(12):
+        text = " ".join("".join(draw.choices("abcdeinorst", k=5000)) for _ in range(10))
+        assert np.frombuffer(own.encode([text])[0], "<i4").tolist() == library.encode(text)
+        assert sum(map(len, own.words)) == own.characters <= 500_000
+
+
+def test_forgotten_pairs_are_judged_again(vocabulary, monkeypatch):
+    own, library = PieceVocabulary(MODEL), vocabulary[1]
+    monkeypatch.setattr(pieces, "PAIRS", 50)
+    for i in range(20):
+        text = " ".join(f"w{i * j}ing" for j in range(50))
+        assert np.frombuffer(own.encode([text])[0], "<i4").tolist() == library.encode(text)
+
+
+def test_portions_of_limited_size(monkeypatch):
+    monkeypatch.setattr(pieces, "TEXT_AT_ONCE", 10)
+    texts = ["abcd", None, "", "efgh", "é" * 20, "x", "y" * 9, "z"]
+    found = [texts[a:a + n] for a, n in pieces.portions(pa.array(texts))]
+    assert [t for some in found for t in some] == texts
+    assert all(sum(len((t or "").encode()) for t in some[1:]) < 10 for some in found) and len(found) == 3
+    assert not list(pieces.portions(pa.array([], pa.string())))
+
+
 @pytest.mark.parametrize("letters", ["x", "abcdeinorst", "ab日é😀\0"])
 def test_long_words_in_pieces(vocabulary, monkeypatch, letters):
     own, library = vocabulary
